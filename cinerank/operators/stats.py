@@ -70,7 +70,21 @@ def top_rated(
     descending in code-point order, then the id ascending. The average itself is
     returned unrounded, so it need not fall monotonically.
     """
-    supported = min_support(item_stats(ratings), min_count)
+    return leaderboard_from_stats(item_stats(ratings), titles, min_count, k)
+
+
+def leaderboard_from_stats(
+    stats: DataFrame,
+    titles: DataFrame,
+    min_count: int = LEADERBOARD_MIN_COUNT,
+    k: int = LEADERBOARD_SIZE,
+) -> DataFrame:
+    """The leaderboard over ready per-item (n_ratings, avg_rating) statistics.
+
+    The support filter runs before the title join, so only the handful of widely
+    rated items reach it.
+    """
+    supported = min_support(stats, min_count).select("item_id", "n_ratings", "avg_rating")
     ranked = _positions(with_titles(supported, titles), _leaderboard_order(), k)
     return ranked.select("position", "item_id", "title", "avg_rating", "n_ratings")
 

@@ -67,3 +67,14 @@ leaderboard_order AS (
   FROM item_stats s JOIN titles t USING (item_id)
   WHERE s.n_ratings > 500
 )
+,
+-- The seeded per-row draw: first 32 bits of md5('seed:user:item:2*rating:seconds') / 2^32.
+split_ratings AS (
+  SELECT user_id, item_id, rating, rated_at,
+         CASE WHEN u < 0.6 THEN 'train' WHEN u < 0.8 THEN 'validation' ELSE 'test' END AS split
+  FROM (
+    SELECT *, CAST(('0x' || substr(md5(concat_ws(':', 0, user_id, item_id, CAST(rating * 2 AS INTEGER),
+                 coalesce(CAST(epoch(rated_at) AS BIGINT), -1))), 1, 8)) AS BIGINT) / 4294967296.0 AS u
+    FROM clean_ratings
+  )
+)

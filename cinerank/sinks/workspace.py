@@ -48,3 +48,22 @@ def enable_checkpoints(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return os.path.join(shared_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers, once per context.
+
+    Jobs that run Python inside tasks (``mapInPandas``) need the package on the
+    executors, as ``--py-files`` would provide; the package is zipped into the
+    shared folder and added to the context unless the workers already have it.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    if getattr(sc, "_cinerank_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    target = os.path.join(shared_root(spark), "python", uuid.uuid4().hex[:12], "cinerank")
+    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "cinerank")
+    sc.addPyFile(archive)
+    sc._cinerank_shipped = True
