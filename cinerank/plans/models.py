@@ -221,17 +221,6 @@ def newcomer_retrain_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return err.select(F.lit(rank).alias("rank"), "rmse", "n_pairs")
 
 
-def _candidate_factors(model: ALSModel, ratings: DataFrame, names: DataFrame) -> DataFrame:
-    ids = coverage.supported_catalogue_ids(ratings, names, RECOMMEND_MIN_COUNT)
-    return model.itemFactors.join(ids.withColumnRenamed("item_id", "id"), "id", "left_semi")
-
-
-def _with_titles(picks: DataFrame, names: DataFrame) -> DataFrame:
-    return picks.join(names, "item_id").select(
-        "user_id", "position", "item_id", "title", "prediction"
-    )
-
-
 def newcomer_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ModelRun(spark, data_dir)
     _, model = newcomer_model(run)
@@ -240,10 +229,10 @@ def newcomer_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     people = entries.select(F.col("user_id").cast("int").alias("id")).distinct()
     users = model.userFactors.join(people, "id", "left_semi")
     picks = recommend.top_k_unseen(
-        spark, users, _candidate_factors(model, run.ratings, names),
+        spark, users, recommend.supported_candidates(model, run.ratings, names, RECOMMEND_MIN_COUNT),
         entries.select("user_id", "item_id"), k=TOP_N,
     )
-    result = _with_titles(picks, names)
+    result = recommend.attach_titles(picks, names)
     return result.withColumn("user_id", F.col("user_id").cast("bigint"))
 
 
@@ -253,11 +242,11 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model = run.best()
     names = titles(spark, data_dir)
     picks = recommend.top_k_unseen(
-        spark, model.userFactors, _candidate_factors(model, run.ratings, names),
+        spark, model.userFactors, recommend.supported_candidates(model, run.ratings, names, RECOMMEND_MIN_COUNT),
         run.ratings.select("user_id", "item_id"), k=TOP_N,
     )
     path = os.path.join(new_run_dir(spark, "recommendations"), "by_user")
-    _with_titles(picks, names).write.mode("overwrite").parquet(path)
+    recommend.attach_titles(picks, names).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

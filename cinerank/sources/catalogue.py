@@ -41,14 +41,15 @@ def parse_titles(lines: DataFrame) -> DataFrame:
     exactly as written. Repeated ids and repeated lines are kept as they are. A line
     with fewer than two fields or a non-integer id raises when rows are computed.
     """
-    p = _parts(lines)
-    item_id = strip_blanks(F.col("f_id")).try_cast("int")
-    broken = (F.col("n_fields") < 2) | item_id.isNull()
-    failure = F.raise_error(F.concat(F.lit("unreadable catalogue line: "), F.col("value")))
-    return p.select(
-        F.when(broken, failure.cast("int")).otherwise(item_id).alias("item_id"),
+    p = _parts(lines).select(
+        "value", "n_fields", strip_blanks(F.col("f_id")).try_cast("int").alias("item_id"),
         F.col("f_title").alias("title"),
     )
+    broken = (F.col("n_fields") < 2) | F.col("item_id").isNull()
+    failure = F.raise_error(F.concat(F.lit("unreadable catalogue line: "), F.col("value")))
+    # A filter rather than a projected column, so that no action can prune it.
+    checked = p.where(F.when(broken, failure.cast("boolean")).otherwise(F.lit(True)))
+    return checked.select("item_id", "title")
 
 
 def item_genres(lines: DataFrame) -> DataFrame:

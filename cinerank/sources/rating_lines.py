@@ -161,14 +161,26 @@ def parse_strict(lines: DataFrame) -> DataFrame:
     the session's ANSI setting.
     """
     parts = F.split(F.col("value"), "::", -1)
-    fields = [F.trim(_field(parts, i)) for i in (1, 2, 3)]
-    user_id = fields[0].try_cast("int")
-    item_id = fields[1].try_cast("int")
-    rating = fields[2].try_cast("double")
-    broken = (F.size(parts) < 3) | user_id.isNull() | item_id.isNull() | rating.isNull()
-    failure = F.raise_error(F.concat(F.lit("unreadable rating line: "), F.col("value")))
-    return lines.select(
-        F.when(broken, failure.cast("int")).otherwise(user_id).alias("user_id"),
-        item_id.alias("item_id"),
-        rating.alias("rating"),
+    fields = lines.select(
+        F.col("value"),
+        F.size(parts).alias("n_fields"),
+        *[F.trim(_field(parts, i)).alias(f"f{i}") for i in (1, 2, 3)],
+    )
+    typed = fields.select(
+        "value",
+        "n_fields",
+        F.col("f1").try_cast("int").alias("user_id"),
+        F.col("f2").try_cast("int").alias("item_id"),
+        F.col("f3").try_cast("double").alias("rating"),
     )
+    broken = (
+        (F.col("n_fields") < 3)
+        | F.col("user_id").isNull()
+        | F.col("item_id").isNull()
+        | F.col("rating").isNull()
+    )
+    failure = F.raise_error(F.concat(F.lit("unreadable rating line: "), F.col("value")))
+    # The check is a filter, not a projected column, so that no action (a count
+    # included) can prune it away.
+    checked = typed.where(F.when(broken, failure.cast("boolean")).otherwise(F.lit(True)))
+    return checked.select("user_id", "item_id", "rating")

@@ -163,3 +163,11 @@ def test_entries_get_the_first_failing_reason(spark):
         (2, 10, "3.0", "superseded"), (2, 10, "4.0", "None"), (3, 20, "2.0", "None"),
         (3, 20, "2.0", "None"),
     ])
+
+
+def test_strict_parser_fails_even_when_only_counting(spark):
+    rows = [Row(source="f", line_no=1, value="1::10::5", arrived_at=ARRIVED),
+            Row(source="f", line_no=2, value="1::2", arrived_at=ARRIVED)]
+    df = spark.createDataFrame(rows, rating_lines.RAW_LINES_DDL)
+    with pytest.raises(PySparkException):
+        rating_lines.parse_strict(df).count()
