@@ -10,9 +10,10 @@ scale, while the default (10) keeps results reproducible between environments.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,30 @@ def fit(spark: SparkSession, train: DataFrame, settings: AlsSettings) -> ALSMode
     return estimator(settings).fit(rows)
 
 
+def fit_and_measure(
+    spark: SparkSession,
+    train: DataFrame,
+    held_out: DataFrame,
+    grid: list[AlsSettings],
+    parallelism: int = 4,
+) -> list[tuple[AlsSettings, float | None, int, ALSModel]]:
+    """Fit every setting on ``train`` and measure RMSE on ``held_out``.
+
+    Fits run concurrently from a few driver threads (as Spark ML's tuning does
+    with its ``parallelism``), so small fits share the cluster instead of
+    queueing; each fit is seeded, so results do not depend on the order.
+    """
+
+    def one(settings: AlsSettings):
+        model = fit(spark, train, settings)
+        row = score_pairs_rmse(model, held_out).first()
+        return settings, row["rmse"], row["n_pairs"], model
+
+    workers = max(1, min(parallelism, len(grid)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(one), grid))
+
+
 def score(model: ALSModel, rows: DataFrame) -> DataFrame:
     """Each row whose user and item both have factors, with a DOUBLE prediction.
 

@@ -52,12 +52,9 @@ class ModelRun:
     def sweep(self, ranks=als.DEFAULT_RANKS):
         """Fit each rank on train and measure validation RMSE (small rows)."""
         if self._sweep is None:
-            results = []
-            for rank in ranks:
-                model = self.fit(rank)
-                row = als.score_pairs_rmse(model, self.validation).first()
-                results.append((rank, row["rmse"], row["n_pairs"], model))
-            self._sweep = results
+            grid = [self.settings.with_rank(rank) for rank in ranks]
+            measured = als.fit_and_measure(self.spark, self.train, self.validation, grid)
+            self._sweep = [(s.rank, rmse, n, model) for s, rmse, n, model in measured]
         return self._sweep
 
     def best(self):
@@ -157,11 +154,14 @@ def persist_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ModelRun(spark, data_dir)
-    rows = []
-    for rank in als.DEFAULT_RANKS:
-        for reg in (0.01, 0.1, 1.0):
-            err = als.score_pairs_rmse(run.fit(rank, reg=reg), run.validation).first()
-            rows.append((rank, reg, err["rmse"], err["n_pairs"]))
+    base = run.settings
+    grid = [
+        AlsSettings(rank, base.max_iter, reg, base.seed, base.num_blocks, base.checkpoint_interval)
+        for rank in als.DEFAULT_RANKS
+        for reg in (0.01, 0.1, 1.0)
+    ]
+    measured = als.fit_and_measure(spark, run.train, run.validation, grid)
+    rows = [(s.rank, s.reg, rmse, n) for s, rmse, n, _ in measured]
     usable = [r for r in rows if r[2] is not None and r[2] == r[2]]
     best = min(usable, key=lambda r: r[2]) if usable else None
     table = [(r[0], r[1], r[2], r[3], best is not None and r[:2] == best[:2]) for r in rows]
@@ -172,12 +172,16 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_iteration_curve(spark: SparkSession, data_dir: str, max_sweeps: int = 20) -> DataFrame:
     run = ModelRun(spark, data_dir)
+    base = run.settings.with_rank(4)
+    grid = [
+        AlsSettings(4, sweeps, base.reg, base.seed, base.num_blocks, base.checkpoint_interval)
+        for sweeps in range(1, max_sweeps + 1)
+    ]
+    measured = als.fit_and_measure(spark, run.train, run.validation, grid)
     rows = []
-    for sweeps in range(1, max_sweeps + 1):
-        model = run.fit(4, max_iter=sweeps)
+    for s, va_rmse, va_pairs, model in measured:
         tr = als.score_pairs_rmse(model, run.train).first()
-        va = als.score_pairs_rmse(model, run.validation).first()
-        rows.append((sweeps, tr["rmse"], va["rmse"], va["n_pairs"]))
+        rows.append((s.max_iter, tr["rmse"], va_rmse, va_pairs))
     return spark.createDataFrame(
         rows, "iterations int, train_rmse double, validation_rmse double, n_pairs bigint"
     )

@@ -43,9 +43,12 @@ def _field(parts: Column, i: int) -> Column:
     return F.try_element_at(parts, F.lit(i))
 
 
-def with_validation(lines: DataFrame) -> DataFrame:
+def with_validation(lines: DataFrame, carry=RAW_LINE_COLUMNS) -> DataFrame:
     """Add ``reason`` (NULL for a valid line) and the typed fields of valid lines.
 
+    ``carry`` names the raw columns passed through; jobs that need only the
+    typed fields carry none, so the scan reads just ``value`` and ``arrived_at``.
+
     Rules: after trimming ASCII blanks the line splits on the literal ``::`` into
     at least three fields; fields 1 and 2 are ASCII digits worth 1 to 2147483647;
     field 3 is a plain decimal that is a multiple of 0.5 from 0.5 to 5; field 4,
@@ -64,7 +67,7 @@ def with_validation(lines: DataFrame) -> DataFrame:
         F.size("_parts").alias("_n"),
         *[_field(c("_parts"), i).alias(f"_f{i}") for i in (1, 2, 3, 4)],
     )
-    time_digits = F.regexp_replace(c("_f4"), r"^0+(?=[0-9])", "")
+    time_digits = F.ltrim(c("_f4"), F.lit("0"))
     plain_decimal = c("_f3").rlike(r"\A[0-9]*\.?[0-9]*\z") & c("_f3").rlike("[0-9]")
     typed = fields.select(
         *RAW_LINE_COLUMNS,
@@ -75,7 +78,9 @@ def with_validation(lines: DataFrame) -> DataFrame:
         F.when(plain_decimal, c("_f3").try_cast("double")).alias("rating"),
         (c("_n") >= 4).alias("_has_time"),
         digits_only(c("_f4")).alias("_time_digits"),
-        F.when(F.length(time_digits) <= 12, time_digits.try_cast("bigint")).alias("_seconds"),
+        F.when(time_digits == "", F.lit(0).cast("bigint"))
+        .when(F.length(time_digits) <= 12, time_digits.try_cast("bigint"))
+        .alias("_seconds"),
     )
     rated_at = F.timestamp_seconds(c("_seconds"))
     too_late = c("_seconds").isNull() | (rated_at > c("arrived_at"))
@@ -90,7 +95,7 @@ def with_validation(lines: DataFrame) -> DataFrame:
         .when(c("_has_time") & too_late, "future_time")
     )
     checked = F.struct(
-        *RAW_LINE_COLUMNS,
+        *carry,
         reason.alias("reason"),
         "user_id",
         "item_id",
@@ -106,7 +111,7 @@ def with_validation(lines: DataFrame) -> DataFrame:
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """Valid lines, one row per input row, with their typed fields and origin."""
-    checked = with_validation(lines)
+    checked = with_validation(lines, carry=("source", "line_no", "arrived_at"))
     return checked.where(F.col("reason").isNull()).select(
         "source", "line_no", "arrived_at", *CLEAN_RATING_COLUMNS
     )
@@ -114,7 +119,7 @@ def valid_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Rejected lines with the first rule they break; the value is kept untrimmed."""
-    checked = with_validation(lines)
+    checked = with_validation(lines, carry=("source", "line_no", "value"))
     return checked.where(F.col("reason").isNotNull()).select(
         "source", "line_no", "value", "reason"
     )
@@ -127,7 +132,8 @@ def clean_ratings(lines: DataFrame) -> DataFrame:
     another time stays. The distinct is a hash aggregate on all four columns, so
     the hot item of a skewed table still spreads over every reducer.
     """
-    return valid_lines(lines).select(*CLEAN_RATING_COLUMNS).distinct()
+    checked = with_validation(lines, carry=())
+    return checked.where(F.col("reason").isNull()).select(*CLEAN_RATING_COLUMNS).distinct()
 
 
 def file_report(lines: DataFrame) -> DataFrame:
@@ -136,7 +142,7 @@ def file_report(lines: DataFrame) -> DataFrame:
     One aggregation keyed by source; ``count(DISTINCT line_no)`` measures the
     repeats, and the valid-line time range ignores lines without a timestamp.
     """
-    checked = with_validation(lines)
+    checked = with_validation(lines, carry=("source", "line_no", "arrived_at"))
     valid = F.col("reason").isNull()
     return checked.groupBy("source").agg(
         F.max("arrived_at").alias("arrived_at"),

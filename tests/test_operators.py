@@ -134,3 +134,22 @@ def test_approximate_median_is_a_central_value(spark, mid_dir):
         assert n == row["n_ratings"] and n > 500
         spots = [i for i, v in enumerate(values) if v == row["approx_median"]]
         assert any(abs(i - n / 2) <= 0.01 * n + 1 for i in spots)
+
+
+def test_merging_file_by_file_equals_one_merge(spark, small_dir, tmp_path):
+    from cinerank.plans.incremental import apply_in_arrival_order
+    from cinerank.sources import tables as sources
+    from cinerank.streaming.state import RatingsState
+
+    lines = sources.rating_lines(spark, small_dir)
+    stepwise = RatingsState(spark, str(tmp_path / "stepwise"), tables=("current", "item_stats"))
+    apply_in_arrival_order(stepwise, lines, period="month")
+    at_once = RatingsState(spark, str(tmp_path / "at_once"), tables=("current", "item_stats"))
+    at_once.apply(lines, 0)
+    assert at_once.apply(lines, 0) is False
+    for read in ("current_ratings", "item_stats"):
+        a = sorted(map(tuple, getattr(stepwise, read)().drop("last_source").collect()), key=repr)
+        b = sorted(map(tuple, getattr(at_once, read)().drop("last_source").collect()), key=repr)
+        assert len(a) == len(b)
+        assert all(x[:2] == y[:2] and abs(x[2] - y[2]) < 1e-9 if isinstance(x[2], float)
+                   else x == y for x, y in zip(a, b))
