@@ -32,13 +32,20 @@ def unrated_catalogue_items(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def unscorable_requests(requests: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Requests whose user or item has no clean rating, with which side is unknown."""
-    users = _ids(ratings, "user_id").select(
-        F.col("user_id").cast("bigint").alias("user_id"), F.lit(True).alias("known_user")
-    )
-    items = _ids(ratings, "item_id").select(
-        F.col("item_id").cast("bigint").alias("item_id"), F.lit(True).alias("known_item")
-    )
+    """Requests whose user or item has no clean rating, with which side is unknown.
+
+    The ratings' ids are first narrowed by a semi join to the ids requested, so
+    only those reach the distinct and the join back, however many users rate.
+    """
+
+    def known(col: str, flag: str) -> DataFrame:
+        asked = requests.select(F.col(col).alias("_asked")).distinct()
+        ids = ratings.select(F.col(col).cast("bigint").alias(col))
+        hit = ids.join(asked, ids[col] == asked["_asked"], "left_semi")
+        return hit.distinct().withColumn(flag, F.lit(True))
+
+    users = known("user_id", "known_user")
+    items = known("item_id", "known_item")
     checked = requests.join(users, "user_id", "left").join(items, "item_id", "left")
     reason = (
         F.when(F.col("known_user").isNull() & F.col("known_item").isNull(), "unknown_both")

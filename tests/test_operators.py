@@ -153,3 +153,27 @@ def test_merging_file_by_file_equals_one_merge(spark, small_dir, tmp_path):
         assert len(a) == len(b)
         assert all(x[:2] == y[:2] and abs(x[2] - y[2]) < 1e-9 if isinstance(x[2], float)
                    else x == y for x, y in zip(a, b))
+
+
+def test_upsert_rerun_changes_nothing(spark, tmp_path):
+    from cinerank.plans.incremental import UPSERT_DDL, merge_entries
+    from cinerank.sinks.store import Store
+
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2027, 1, 1)
+    store = Store(spark, str(tmp_path / "upsert"))
+    base = spark.createDataFrame(
+        [(1, 10, 3.0, t1, "lines", False)], UPSERT_DDL
+    )
+    store.write_snapshot("current", 0, base)
+    store.commit(0)
+    entries = spark.createDataFrame(
+        [(1, 10, 5.0, t2), (2, 20, 4.0, t2)],
+        "user_id bigint, item_id bigint, rating double, entered_at timestamp",
+    )
+    assert merge_entries(store, entries, 1) is True
+    first = sorted(map(tuple, store.read_snapshot("current", UPSERT_DDL, [0, 1]).collect()))
+    assert merge_entries(store, entries, 1) is False
+    again = sorted(map(tuple, store.read_snapshot("current", UPSERT_DDL,
+                                                  store.committed_batches()).collect()))
+    assert first == again
+    assert [r[4:] for r in first] == [("new", True), ("new", False)]
