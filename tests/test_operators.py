@@ -143,7 +143,7 @@ def test_merging_file_by_file_equals_one_merge(spark, small_dir, tmp_path):
 
     lines = sources.rating_lines(spark, small_dir)
     stepwise = RatingsState(spark, str(tmp_path / "stepwise"), tables=("current", "item_stats"))
-    apply_in_arrival_order(stepwise, lines, period="month")
+    apply_in_arrival_order(stepwise, lines, period="year")
     at_once = RatingsState(spark, str(tmp_path / "at_once"), tables=("current", "item_stats"))
     at_once.apply(lines, 0)
     assert at_once.apply(lines, 0) is False
