@@ -177,3 +177,55 @@ def test_upsert_rerun_changes_nothing(spark, tmp_path):
                                                   store.committed_batches()).collect()))
     assert first == again
     assert [r[4:] for r in first] == [("new", True), ("new", False)]
+
+
+def test_recommend_filters_support_before_the_cut(spark):
+    predictions = spark.createDataFrame(
+        [(0, 20, 3.0), (0, 30, 5.4), (0, 40, 4.0), (0, 50, float("nan")), (0, 30, 5.0)],
+        "user_id int, item_id int, prediction double",
+    )
+    stats_df = spark.createDataFrame([(20, 2), (30, 1), (50, 9)], "item_id int, n_ratings bigint")
+    titles = spark.createDataFrame([(20, "B"), (30, "C"), (40, "D"), (30, "C2")],
+                                   "item_id int, title string")
+    from cinerank.operators import recommend
+
+    all_rows = recommend.recommend(predictions, stats_df, titles, min_count=0, k=20).collect()
+    assert sorted((r["position"], r["item_id"], r["title"], r["prediction"]) for r in all_rows) == [
+        (1, 30, "C", 5.4), (1, 30, "C2", 5.4), (2, 20, "B", 3.0)]
+    top1 = recommend.recommend(predictions, stats_df, titles, min_count=1, k=1).collect()
+    assert [(r["item_id"], r["position"]) for r in top1] == [(20, 1)]
+
+
+def test_add_ratings_keeps_duplicates(spark):
+    ratings = spark.createDataFrame([(1, 10, 5.0), (1, 10, 1.0)], "user_id int, item_id int, rating double")
+    out = merge.add_ratings(spark, ratings, [(1, 10, 1)])
+    assert out.count() == 3
+    assert out.schema["rating"].dataType.simpleString() == "double"
+
+
+def test_text_files_round_trip(spark, small_dir, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from cinerank.sources import catalogue, rating_lines
+    from cinerank.sources import tables as sources
+
+    clean = tables.clean(spark, small_dir).where(F.col("rated_at").isNotNull())
+    text = clean.select(F.concat_ws("::", "user_id", "item_id", "rating",
+                                    F.unix_seconds("rated_at")).alias("value"))
+    plain = str(tmp_path / "ratings")
+    zipped = str(tmp_path / "ratings_gz")
+    text.write.text(plain)
+    text.write.option("compression", "gzip").text(zipped)
+    assert any(name.endswith(".gz") for name in os.listdir(zipped))
+    want = sorted(map(tuple, clean.select("user_id", "item_id", "rating").collect()))
+    for folder in (plain, zipped):
+        lines = sources.read_text_ratings(spark, folder)
+        assert sorted(map(tuple, rating_lines.parse_strict(lines).collect())) == want
+        assert rating_lines.quarantine(lines).count() == 0
+    titles = tables.titles(spark, small_dir)
+    cat = str(tmp_path / "catalogue")
+    titles.select(F.concat_ws("::", "item_id", "title", F.lit("Drama")).alias("value")).write.text(cat)
+    back = catalogue.parse_titles(sources.read_text_catalogue(spark, cat))
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, titles.collect()))
