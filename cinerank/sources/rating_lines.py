@@ -26,17 +26,31 @@ REJECT_REASONS = (
 )
 
 RAW_LINE_COLUMNS = ("source", "line_no", "value", "arrived_at")
+MAX_EPOCH_SECONDS = 10**11
 CLEAN_RATING_COLUMNS = ("user_id", "item_id", "rating", "rated_at")
 CLEAN_RATINGS_DDL = "user_id INT, item_id INT, rating DOUBLE, rated_at TIMESTAMP"
 RAW_LINES_DDL = "source STRING, line_no INT, value STRING, arrived_at TIMESTAMP"
 
 
-def _positive_int(field: Column) -> Column:
+def _is_digit(ch: Column) -> Column:
+    return (ch >= "0") & (ch <= "9")
+
+
+def _digits(field: Column, as_long: Column) -> Column:
+    """True when ``field`` is ASCII digits only, given ``as_long`` = its BIGINT cast.
+
+    A field the cast accepts is digits-only unless it carries a sign or blanks,
+    which show at its ends, so two character tests settle it; only fields the
+    cast rejects (over-long digit strings, junk) reach the regular expression.
+    """
+    ends = _is_digit(F.substring(field, 1, 1)) & _is_digit(F.substring(field, -1, 1))
+    return F.when(as_long.isNotNull(), ends).otherwise(digits_only(field))
+
+
+def _positive_int(field: Column, as_long: Column) -> Column:
     """Field as an INT when it is ASCII digits worth 1 to 2147483647, else NULL."""
-    significant = F.ltrim(field, F.lit("0"))
-    fits = digits_only(field) & (F.length(significant) <= 10)
-    value = F.when(fits, significant.try_cast("bigint"))
-    return F.when((value >= 1) & (value <= 2147483647), value.cast("int"))
+    ok = _digits(field, as_long) & (as_long >= 1) & (as_long <= 2147483647)
+    return F.when(ok, as_long.cast("int"))
 
 
 def _field(parts: Column, i: int) -> Column:
@@ -67,20 +81,24 @@ def with_validation(lines: DataFrame, carry=RAW_LINE_COLUMNS) -> DataFrame:
         F.size("_parts").alias("_n"),
         *[_field(c("_parts"), i).alias(f"_f{i}") for i in (1, 2, 3, 4)],
     )
-    time_digits = F.ltrim(c("_f4"), F.lit("0"))
-    plain_decimal = c("_f3").rlike(r"\A[0-9]*\.?[0-9]*\z") & c("_f3").rlike("[0-9]")
-    typed = fields.select(
+    longs = fields.select(
+        *RAW_LINE_COLUMNS,
+        "_n", "_f1", "_f2", "_f3", "_f4",
+        *[c(f"_f{i}").try_cast("bigint").alias(f"_l{i}") for i in (1, 2, 4)],
+    )
+    plain_decimal = c("_f3").rlike(r"\A(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z")
+    typed = longs.select(
         *RAW_LINE_COLUMNS,
         "_n",
         ((c("_n") == 1) & (c("_f1") == "")).alias("_blank"),
-        _positive_int(c("_f1")).alias("user_id"),
-        _positive_int(c("_f2")).alias("item_id"),
+        _positive_int(c("_f1"), c("_l1")).alias("user_id"),
+        _positive_int(c("_f2"), c("_l2")).alias("item_id"),
         F.when(plain_decimal, c("_f3").try_cast("double")).alias("rating"),
         (c("_n") >= 4).alias("_has_time"),
-        digits_only(c("_f4")).alias("_time_digits"),
-        F.when(time_digits == "", F.lit(0).cast("bigint"))
-        .when(F.length(time_digits) <= 12, time_digits.try_cast("bigint"))
-        .alias("_seconds"),
+        _digits(c("_f4"), c("_l4")).alias("_time_digits"),
+        # Epoch seconds beyond 10^11 (past the year 5000) are certainly in the
+        # future; bounding them keeps the timestamp conversion in range.
+        F.when(c("_l4") <= MAX_EPOCH_SECONDS, c("_l4")).alias("_seconds"),
     )
     rated_at = F.timestamp_seconds(c("_seconds"))
     too_late = c("_seconds").isNull() | (rated_at > c("arrived_at"))

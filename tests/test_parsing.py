@@ -41,6 +41,14 @@ LINES = [
     ("1::10::3::", "bad_time"),
     ("1::10::3::1893456000", "future_time"),
     ("1::10::3::99999999999999999999", "future_time"),
+    ("1.0::10::3", "bad_user"),
+    ("+1::10::3", "bad_user"),
+    ("1:: 10::3", "bad_item"),
+    ("1::10::3::1577836800.0", "bad_time"),
+    ("1::10::3:: 1577836800", "bad_time"),
+    ("1::10::.5::1577836800", None),
+    ("1::10::3::0000", None),
+    ("99999999999999999999999::10::3", "bad_user"),
 ]
 
 
