@@ -52,6 +52,31 @@ def mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     return err.select(mean.alias("mean_rating"), "rmse", "n_pairs")
 
 
+def mean_baseline_of_split(split: DataFrame, train: str = "train", test: str = "test") -> DataFrame:
+    """:func:`mean_baseline` over a labelled split in a single pass.
+
+    One aggregation collects count, sum and sum of squares per split; the test
+    error of a constant m follows as sqrt(E[r^2] - 2 m E[r] + m^2), so the
+    ratings are read once instead of once for the mean and again for the error.
+    """
+    r = F.col("rating")
+    is_train, is_test = F.col("split") == train, F.col("split") == test
+    sums = split.agg(
+        F.sum(F.when(is_train, r)).alias("s_train"),
+        F.count(F.when(is_train, r)).alias("n_train"),
+        F.sum(F.when(is_test, r)).alias("s1"),
+        F.sum(F.when(is_test, r * r)).alias("s2"),
+        F.count(F.when(is_test, r)).alias("n_pairs"),
+    )
+    m = F.col("s_train") / F.col("n_train")
+    mse = F.col("s2") / F.col("n_pairs") - 2 * m * F.col("s1") / F.col("n_pairs") + m * m
+    return sums.select(
+        m.alias("mean_rating"),
+        F.when(F.col("n_pairs") > 0, F.sqrt(F.greatest(mse, F.lit(0.0)))).alias("rmse"),
+        "n_pairs",
+    )
+
+
 def band(value: Column, bands: tuple, top: str) -> Column:
     """Label a count by the first band whose upper bound it does not exceed."""
     label = None

@@ -91,7 +91,8 @@ def late_arrival_report(valid: DataFrame) -> DataFrame:
         .groupBy(lag.alias("lag_days"))
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )
-    total = counts.select(F.sum("n_lines")).scalar()
+    # One row per distinct lag in days: a window total over them is tiny.
+    total = F.sum("n_lines").over(Window.partitionBy())
     return counts.select("lag_days", "n_lines", (F.col("n_lines") / total).alias("share"))
 
 

@@ -149,11 +149,11 @@ def item_rating_spread(ratings: DataFrame) -> DataFrame:
 def rating_value_histogram(ratings: DataFrame) -> DataFrame:
     """Rows per rating value and their share of all rows.
 
-    The total is a scalar subquery over the per-value counts (at most ten rows),
-    so no second pass over the ratings and no join are needed.
+    The total is a window sum over the per-value counts (at most ten rows), so
+    the ratings are aggregated once and no join is needed.
     """
     counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n_ratings"))
-    total = counts.select(F.sum("n_ratings")).scalar()
+    total = F.sum("n_ratings").over(Window.partitionBy())
     return counts.select("rating", "n_ratings", (F.col("n_ratings") / total).alias("share"))
 
 

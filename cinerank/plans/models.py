@@ -90,9 +90,7 @@ def holdout_test_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     split = sampling.split_ratings(clean(spark, data_dir), SPLIT_WEIGHTS, seed=SPLIT_SEED)
-    return evaluate.mean_baseline(
-        sampling.split_part(split, "train"), sampling.split_part(split, "test")
-    )
+    return evaluate.mean_baseline_of_split(split)
 
 
 def split_cold_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
