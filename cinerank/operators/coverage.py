@@ -106,19 +106,24 @@ def shortlist_hits(entries: DataFrame, shortlist: DataFrame) -> DataFrame:
     )
 
 
-def unrated_candidates(entries: DataFrame, titles: DataFrame) -> DataFrame:
-    """Every catalogue item each person has not entered a row for.
-
-    The distinct catalogue ids form one sorted array, a scalar subquery whose size
-    is bounded by the catalogue; each person's entered ids are removed from it with
-    ``array_except`` and the rest exploded, without any join of users to items.
+def unrated_items(users: DataFrame, items: DataFrame, seen: DataFrame) -> DataFrame:
+    """Every (user, item) where the user has no ``seen`` row for the item.
+
+    ``users`` hold user_id, ``items`` item_id (a catalogue, bounded in size) and
+    ``seen`` (user_id, item_id). The distinct item ids form one sorted array, a
+    scalar subquery; each user's seen ids are removed from it with
+    ``array_except`` and the rest exploded, so no join of users to items is
+    planned. A user's seen set is bounded by the catalogue too.
     """
-    catalogue = titles.select(
-        F.array_sort(F.collect_set(F.col("item_id")))
-    ).scalar()
-    entered = entries.groupBy("user_id").agg(
-        F.collect_set(F.col("item_id").cast("int")).alias("entered")
-    )
-    return entered.select(
-        "user_id", F.explode(F.array_except(catalogue, "entered")).alias("item_id")
+    catalogue = items.select(F.array_sort(F.collect_set(F.col("item_id").cast("int")))).scalar()
+    seen_sets = seen.groupBy("user_id").agg(
+        F.collect_set(F.col("item_id").try_cast("int")).alias("seen")
     )
+    everyone = users.select("user_id").distinct().join(seen_sets, "user_id", "left")
+    remaining = F.array_except(catalogue, F.coalesce("seen", F.array().cast("array<int>")))
+    return everyone.select("user_id", F.explode(remaining).alias("item_id"))
+
+
+def unrated_candidates(entries: DataFrame, titles: DataFrame) -> DataFrame:
+    """Every catalogue item each person who entered ratings has not entered."""
+    return unrated_items(entries, titles, entries.select("user_id", "item_id"))

@@ -26,6 +26,14 @@ RECOMMEND_MIN_COUNT = 200
 TOP_N = 20
 
 
+def choose_best(errors: list[float | None]) -> int:
+    """Index of the lowest error; the earliest wins a tie, NULL or NaN never wins."""
+    usable = [(err, i) for i, err in enumerate(errors) if err is not None and err == err]
+    if not usable:
+        raise ValueError("no candidate produced a usable error")
+    return min(usable)[1]
+
+
 class ModelRun:
     """The split, the rank sweep and the chosen model for one set of tables."""
 
@@ -63,11 +71,9 @@ class ModelRun:
         The refit the selection calls for uses the same training rows, rank and
         seeded settings as the sweep's fit, so the sweep's model is that refit.
         """
-        usable = [r for r in self.sweep() if r[1] is not None and r[1] == r[1]]
-        if not usable:
-            raise ValueError("no rank produced a usable validation error")
-        rank, _, _, model = min(usable, key=lambda r: r[1])
-        return rank, model
+        sweep = self.sweep()
+        i = choose_best([err for _, err, _, _ in sweep])
+        return sweep[i][0], sweep[i][3]
 
     def selection_table(self) -> DataFrame:
         best_rank, _ = self.best()
@@ -160,9 +166,8 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     measured = als.fit_and_measure(spark, run.train, run.validation, grid)
     rows = [(s.rank, s.reg, rmse, n) for s, rmse, n, _ in measured]
-    usable = [r for r in rows if r[2] is not None and r[2] == r[2]]
-    best = min(usable, key=lambda r: r[2]) if usable else None
-    table = [(r[0], r[1], r[2], r[3], best is not None and r[:2] == best[:2]) for r in rows]
+    best = choose_best([r[2] for r in rows])
+    table = [(*r, i == best) for i, r in enumerate(rows)]
     return spark.createDataFrame(
         table, "rank int, reg double, rmse double, n_pairs bigint, is_best boolean"
     )

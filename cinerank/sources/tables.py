@@ -10,6 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cinerank.sources.catalogue import parse_titles
+from cinerank.sources.rating_lines import parse_strict
 
 SCHEMAS = {
     "rating_lines": "source STRING, line_no INT, value STRING, arrived_at TIMESTAMP",
@@ -57,8 +61,6 @@ def read_text_ratings(spark: SparkSession, path: str) -> DataFrame:
     The file name stands in for ``source`` so that the same validation applies to
     text deliveries; ``line_no`` is not known for text input and is left NULL.
     """
-    from pyspark.sql import functions as F
-
     return spark.read.text(path).select(
         F.input_file_name().alias("source"),
         F.lit(None).cast("int").alias("line_no"),
@@ -70,3 +72,17 @@ def read_text_ratings(spark: SparkSession, path: str) -> DataFrame:
 def read_text_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """Raw ``::`` catalogue text files as a ``value`` column."""
     return spark.read.text(path)
+
+
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """``UserID::ItemID::Rating[::Timestamp]`` text into (user_id, item_id, rating).
+
+    The strict reading: every line must parse, otherwise the job fails; the
+    timestamp and surplus fields are dropped and repeats kept.
+    """
+    return parse_strict(read_text_ratings(spark, path))
+
+
+def read_items(spark: SparkSession, path: str) -> DataFrame:
+    """``ItemID::Title::Genres`` text into (item_id, title), genres dropped."""
+    return parse_titles(read_text_catalogue(spark, path))

@@ -229,3 +229,23 @@ def test_text_files_round_trip(spark, small_dir, tmp_path):
     titles.select(F.concat_ws("::", "item_id", "title", F.lit("Drama")).alias("value")).write.text(cat)
     back = catalogue.parse_titles(sources.read_text_catalogue(spark, cat))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, titles.collect()))
+
+
+def test_rank_choice_ties_and_gaps():
+    from cinerank.plans.models import choose_best
+
+    errors = {4: 0.9, 8: 0.8, 12: 0.8}
+    assert [4, 8, 12][choose_best([errors[r] for r in (4, 8, 12)])] == 8
+    assert [12, 8, 4][choose_best([errors[r] for r in (12, 8, 4)])] == 12
+    assert choose_best([float("nan"), None, 1.5]) == 2
+
+
+def test_unrated_items_without_pairs_join(spark):
+    from cinerank.operators import coverage
+
+    users = spark.createDataFrame([(0,), (1,), (2,)], "user_id bigint")
+    items = spark.createDataFrame([(10,), (20,), (30,), (20,)], "item_id int")
+    seen = spark.createDataFrame([(0, 10), (0, 99), (1, 10), (1, 20), (1, 30)],
+                                 "user_id bigint, item_id bigint")
+    got = sorted(map(tuple, coverage.unrated_items(users, items, seen).collect()))
+    assert got == [(0, 20), (0, 30), (2, 10), (2, 20), (2, 30)]
