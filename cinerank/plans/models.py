@@ -82,9 +82,16 @@ class ModelRun:
             rows, "rank int, rmse double, n_pairs bigint, is_best boolean"
         )
 
+    def release(self) -> None:
+        """Drop the persisted split once nothing lazy still reads it."""
+        self.split.unpersist()
+
 
 def rank_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ModelRun(spark, data_dir).selection_table()
+    run = ModelRun(spark, data_dir)
+    table = run.selection_table()
+    run.release()
+    return table
 
 
 def holdout_test_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +175,7 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = [(s.rank, s.reg, rmse, n) for s, rmse, n, _ in measured]
     best = choose_best([r[2] for r in rows])
     table = [(*r, i == best) for i, r in enumerate(rows)]
+    run.release()
     return spark.createDataFrame(
         table, "rank int, reg double, rmse double, n_pairs bigint, is_best boolean"
     )
@@ -185,6 +193,7 @@ def als_iteration_curve(spark: SparkSession, data_dir: str, max_sweeps: int = 20
     for s, va_rmse, va_pairs, model in measured:
         tr = als.score_pairs_rmse(model, run.train).first()
         rows.append((s.max_iter, tr["rmse"], va_rmse, va_pairs))
+    run.release()
     return spark.createDataFrame(
         rows, "iterations int, train_rmse double, validation_rmse double, n_pairs bigint"
     )
