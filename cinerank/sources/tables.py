@@ -35,8 +35,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has cores.
+
+    Parsing a raw line is CPU work done before any shuffle, so a file Spark
+    cannot split (one row group, one gzip stream) would be parsed by a single
+    task. Such an input is small by nature, and a round-robin repartition to the
+    session's parallelism costs little next to the parse it spreads. A large,
+    well-split input already has at least that many splits and is left as is,
+    so this never adds a shuffle of big raw data.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rating_lines")
+    return spread_small_input(spark, read_table(spark, data_dir, "rating_lines"))
 
 
 def catalogue_lines(spark: SparkSession, data_dir: str) -> DataFrame:
