@@ -2,16 +2,15 @@
 
 Everything a job writes goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so that a lost executor (or a restarted job) finds its
-state again. The folder is read from the session; only a local session without
-the setting gets a fresh private folder, which is what test sessions use.
+state again. Without the setting, jobs that write raise an error.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -19,20 +18,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session's state (``spark.checkpoint.dir``)."""
-    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        try:
-            root = spark.conf.get(CHECKPOINT_CONF)
-        except Exception:
-            root = None
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
+            f"{CHECKPOINT_CONF} is not set; point it at a folder that the driver and every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="cinerank-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     return root
 
 
@@ -50,20 +40,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers, once per context.
+def pickle_package_by_value() -> None:
+    """Send this package's functions to Python workers with their code.
 
-    Jobs that run Python inside tasks (``mapInPandas``) need the package on the
-    executors, as ``--py-files`` would provide; the package is zipped into the
-    shared folder and added to the context unless the workers already have it.
+    Jobs that run Python inside tasks then need no copy of the package on the executors.
     """
-    import shutil
+    import cinerank
 
-    sc = spark.sparkContext
-    if getattr(sc, "_cinerank_shipped", False):
-        return
-    package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target = os.path.join(shared_root(spark), "python", uuid.uuid4().hex[:12], "cinerank")
-    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "cinerank")
-    sc.addPyFile(archive)
-    sc._cinerank_shipped = True
+    cloudpickle.register_pickle_by_value(cinerank)
