@@ -67,7 +67,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float =
 
     Takes documents with ``doc_id, text`` and passages with ``item_id, text``; other columns
     are ignored. Returns ``doc_id, item_id, match`` (the largest share of equal words
-    around a hit) and ``position`` (the first such hit, in words), one row per pair.
+    around a hit) and ``position`` (the word at which the compared stretch begins), one row
+    per pair.
     Passages under nine words and null texts match nothing; repeated rows change nothing.
 
     The seeds are broadcast in blocks of at most ``SEEDS_PER_BLOCK``, one pass over the
@@ -76,31 +77,33 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float =
     seeds = stored(passage_seeds(benchmark), "passage-seeds")
     blocks = max(1, math.ceil(seeds.count() / SEEDS_PER_BLOCK))
     tokens = documents.select("doc_id", _tokens(F.col("text")).alias("tokens"))
-    probes = tokens.select("doc_id", "tokens", _seeds(F.col("tokens")).alias("seeds")).select(
-        "doc_id", "tokens", F.posexplode_outer("seeds").alias("n", "seed")
+    probes = tokens.select("doc_id", _seeds(F.col("tokens")).alias("seeds")).select(
+        "doc_id", F.posexplode_outer("seeds").alias("n", "seed")
     )
+    start = F.floor(F.col("n") / len(MASKS)) - F.col("lead")
     hits = None
     for block in range(blocks):
         part = seeds.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block)
         found = probes.join(F.broadcast(part), "seed").select(
-            "doc_id",
-            "item_id",
-            "around",
-            "tokens",
-            F.floor(F.col("n") / len(MASKS)).alias("position"),
-            (F.floor(F.col("n") / len(MASKS)) - F.col("lead")).cast("int").alias("start"),
+            "doc_id", F.struct("item_id", start.cast("int").alias("start"), "around").alias("hit")
         )
         hits = found if hits is None else hits.unionByName(found)
-    equal = F.filter(
-        F.transform(
-            "around",
-            lambda word, k: (F.col("start") + k >= 0) & (F.get("tokens", F.col("start") + k) == word),
-        ),
-        lambda same: same,
-    )
-    matched = hits.select("doc_id", "item_id", "position", (F.size(equal) / F.size("around")).alias("match"))
+    located = hits.groupBy("doc_id").agg(F.collect_set("hit").alias("hits"))
+
+    def compare(hit: Column) -> Column:
+        at = lambda k: hit["start"] + k
+        equal = F.filter(hit["around"], lambda word, k: (at(k) >= 0) & (F.get("tokens", at(k)) == word))
+        return F.struct(
+            hit["item_id"].alias("item_id"),
+            F.greatest(hit["start"], F.lit(0)).alias("position"),
+            (F.size(equal) / F.size(hit["around"])).alias("match"),
+        )
+
+    compared = tokens.join(located, "doc_id").select("doc_id", F.transform("hits", compare).alias("compared"))
     return (
-        matched.where(F.col("match") >= min_match)
+        compared.select("doc_id", F.explode_outer("compared").alias("c"))
+        .select("doc_id", "c.*")
+        .where(F.col("match") >= min_match)
         .groupBy("doc_id", "item_id")
         .agg(F.max("match").alias("match"), F.min("position").alias("position"))
     )
