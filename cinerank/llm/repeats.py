@@ -117,8 +117,10 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         "doc_id", F.col("a.positions").alias("position"), F.col("a.blocks").alias("block")
     )
     shared = placed.groupBy("block").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    # Stored, what repeats meets the rows in a plain join, whose hot keys Spark can split.
+    shared = stored(shared.where("low < high").select("block"), "shared-anchors")
     near = (
-        placed.join(shared.where("low < high").select("block"), "block")
+        placed.join(shared, "block")
         .groupBy("doc_id")
         .agg(F.collect_list("position").alias("positions"))
     )
@@ -126,7 +128,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         texts.join(near, "doc_id").mapInPandas(hashed, "doc_id long, start long, passage long"), "passages"
     )
     first = passages.groupBy("passage").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    repeated = passages.join(first.where("first < last"), "passage").where("first < doc_id")
+    first = stored(first.where("first < last").drop("last"), "repeated-passages")
+    repeated = passages.join(first, "passage").where("first < doc_id")
     return repeated.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
 
