@@ -4,6 +4,9 @@ A seed covers nine words but hashes only six of them: each of three masks skips
 third word, starting at another one. Wherever a passage was copied with a word replaced,
 one of the masks skips that word and still hits. A hit is verified by comparing the
 words of document and passage, position by position, on both sides of it.
+
+Passages are indexed at every word and documents probed at every second one, which meets
+every passage of ten words or more.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from cinerank.llm.text import read_table, stored
 
 SPAN = 9
 MASKS = tuple(tuple(i for i in range(SPAN) if i % 3 != skipped) for skipped in range(3))
+STEP = 2
 REACH = 32
 MIN_MATCH = 0.8
 SEEDS_PER_BLOCK = 50_000
@@ -28,8 +32,8 @@ def _tokens(text: Column) -> Column:
     return F.transform(F.filter(spelled, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(tokens: Column) -> Column:
-    """The hash of each mask at each position: three entries per position.
+def _seeds(tokens: Column, step: int = 1) -> Column:
+    """The hash of each mask at every ``step``-th position: three entries per position.
 
     Explode them with an outer explode: for an inner one the optimizer adds a filter on
     their number, which computes them a second time without the shared word array.
@@ -39,7 +43,7 @@ def _seeds(tokens: Column) -> Column:
     )
     return F.when(
         F.size(tokens) >= SPAN,
-        F.flatten(F.transform(F.sequence(F.lit(0), F.size(tokens) - SPAN), at)),
+        F.flatten(F.transform(F.sequence(F.lit(0), F.size(tokens) - SPAN, F.lit(step)), at)),
     )
 
 
@@ -69,7 +73,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float =
     are ignored. Returns ``doc_id, item_id, match`` (the largest share of equal words
     around a hit) and ``position`` (the word at which the compared stretch begins), one row
     per pair.
-    Passages under nine words and null texts match nothing; repeated rows change nothing.
+    Passages under ten words may be missed, and under nine match nothing, like null texts; repeated rows change nothing.
 
     The seeds are broadcast in blocks of at most ``SEEDS_PER_BLOCK``, one pass over the
     documents for each, so what a task holds does not depend on the benchmark's size.
@@ -77,10 +81,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float =
     seeds = stored(passage_seeds(benchmark), "passage-seeds")
     blocks = max(1, math.ceil(seeds.count() / SEEDS_PER_BLOCK))
     tokens = documents.select("doc_id", _tokens(F.col("text")).alias("tokens"))
-    probes = tokens.select("doc_id", _seeds(F.col("tokens")).alias("seeds")).select(
+    probes = tokens.select("doc_id", _seeds(F.col("tokens"), STEP).alias("seeds")).select(
         "doc_id", F.posexplode_outer("seeds").alias("n", "seed")
     )
-    start = F.floor(F.col("n") / len(MASKS)) - F.col("lead")
+    start = F.floor(F.col("n") / len(MASKS)) * STEP - F.col("lead")
     hits = None
     for block in range(blocks):
         part = seeds.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block)
