@@ -85,10 +85,10 @@ def measure(documents: DataFrame) -> DataFrame:
 def _with_measures(counts: DataFrame) -> DataFrame:
     return counts.select(
         "*",
-        (F.col("n_symbols") / F.col("n_words")).alias("symbols_per_word"),
-        (F.col("word_chars") / F.col("n_words")).alias("chars_per_word"),
-        (F.col("n_dup_lines") / F.col("n_lines")).alias("duplicate_lines"),
-        (F.col("n_repeat_words") / F.col("n_words")).alias("repeated_words"),
+        F.try_divide("n_symbols", "n_words").alias("symbols_per_word"),
+        F.try_divide("word_chars", "n_words").alias("chars_per_word"),
+        F.try_divide("n_dup_lines", "n_lines").alias("duplicate_lines"),
+        F.try_divide("n_repeat_words", "n_words").alias("repeated_words"),
         (
             (F.col("n_words") < MIN_WORDS)
             | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
