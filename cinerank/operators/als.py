@@ -30,7 +30,7 @@ class AlsSettings:
     max_iter: int = 5
     reg: float = 0.1
     seed: int = 5
-    num_blocks: int = 10
+    num_blocks: int | None = None  # default: the session's parallelism
     checkpoint_interval: int = 10
 
     def with_rank(self, rank: int) -> "AlsSettings":
@@ -38,14 +38,15 @@ class AlsSettings:
                            self.checkpoint_interval)
 
 
-def estimator(settings: AlsSettings) -> ALS:
+def estimator(spark: SparkSession, settings: AlsSettings) -> ALS:
+    blocks = settings.num_blocks or spark.sparkContext.defaultParallelism
     return ALS(
         rank=settings.rank,
         maxIter=settings.max_iter,
         regParam=settings.reg,
         seed=settings.seed,
-        numUserBlocks=settings.num_blocks,
-        numItemBlocks=settings.num_blocks,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         checkpointInterval=settings.checkpoint_interval,
         implicitPrefs=False,
         nonnegative=False,
@@ -70,7 +71,7 @@ def fit(spark: SparkSession, train: DataFrame, settings: AlsSettings) -> ALSMode
         F.col("item_id").cast("int").alias("item_id"),
         F.col("rating").cast("float").alias("rating"),
     )
-    return estimator(settings).fit(rows)
+    return estimator(spark, settings).fit(rows)
 
 
 def fit_and_measure(

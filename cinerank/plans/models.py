@@ -41,10 +41,10 @@ class ModelRun:
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
-        self.ratings = clean(spark, data_dir)
         self.split = als.persisted(
-            sampling.split_ratings(self.ratings, SPLIT_WEIGHTS, seed=SPLIT_SEED)
+            sampling.split_ratings(clean(spark, data_dir), SPLIT_WEIGHTS, seed=SPLIT_SEED)
         )
+        self.ratings = self.split.drop("split")
         self.train = sampling.split_part(self.split, "train")
         self.validation = sampling.split_part(self.split, "validation")
         self.test = sampling.split_part(self.split, "test")

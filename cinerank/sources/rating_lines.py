@@ -195,7 +195,8 @@ def parse_strict(lines: DataFrame) -> DataFrame:
         "n_fields",
         F.col("f1").try_cast("int").alias("user_id"),
         F.col("f2").try_cast("int").alias("item_id"),
-        F.col("f3").try_cast("double").alias("rating"),
+        # The cast alone would take a type suffix, as in 3d or 4f, for part of a number.
+        F.when(~F.col("f3").rlike("[0-9.][dDfF]$"), F.col("f3").try_cast("double")).alias("rating"),
     )
     broken = (
         (F.col("n_fields") < 3)

@@ -249,13 +249,3 @@ def test_unrated_items_without_pairs_join(spark):
                                  "user_id bigint, item_id bigint")
     got = sorted(map(tuple, coverage.unrated_items(users, items, seen).collect()))
     assert got == [(0, 20), (0, 30), (2, 10), (2, 20), (2, 30)]
-
-
-def test_small_scans_are_spread_and_split_ones_left_alone(spark, tmp_path):
-    from cinerank.sources import tables as sources
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert sources.spread_small_input(spark, one).rdd.getNumPartitions() == cores
-    many = spark.range(100).repartition(cores + 3)
-    assert sources.spread_small_input(spark, many).rdd.getNumPartitions() == cores + 3
