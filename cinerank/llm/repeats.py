@@ -1,10 +1,13 @@
 """Remove long passages that an earlier document already holds.
 
-A passage is 50 consecutive words. Anchors are blocks of 25 words: every passage
-contains 26 of them, and the one with the smallest hash is chosen, so equal passages
-choose equal anchors wherever they stand. Only around anchors that several documents
-share are whole passages hashed and compared; runs of matching passages are the maximal
-exact repeats.
+A passage is 50 consecutive words. Every document is cut into blocks of 25 words at fixed
+places, one after another; these are the anchors, and any passage of their document holds
+at least one of them whole. Every run of 25 words in every document then probes the
+anchors. Around each hit, whole passages are hashed and compared; runs of matching
+passages are the maximal exact repeats.
+
+Probes are the bulk of the data. They travel packed, four bytes of hash for each, and meet
+the anchors in a partition of their hash.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from cinerank.sinks.workspace import pickle_package_by_value
 
 PASSAGE = 50
 BLOCK = 25
+WORDS_PER_PACK = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -45,21 +49,77 @@ def run_hashes(tokens: list[bytes], length: int) -> np.ndarray:
     return runs * np.uint64(_BASE)
 
 
-def anchors(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the blocks chosen by the text's passages."""
-    blocks = run_hashes(tokens, BLOCK)
-    inside = PASSAGE - BLOCK + 1
-    if len(blocks) < inside:
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(blocks, inside)
-    at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return at, blocks[at].view(np.int64)
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """The upper half of each hash, by which blocks are found; passages are compared in full."""
+    return (hashes >> np.uint64(32)).astype("<u4")
 
 
-def passages_around(tokens: list[bytes], positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of all passages that contain a block at one of the positions."""
+def earliest(blocks: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct block, in order, with the smallest document that holds it."""
+    order = np.lexsort((docs, blocks))
+    blocks, docs = blocks[order], docs[order]
+    first = np.ones(len(blocks), dtype=bool)
+    first[1:] = blocks[1:] != blocks[:-1]
+    return blocks[first], docs[first]
+
+
+def pack(docs: list[int], runs: list[np.ndarray], cells: int) -> pd.DataFrame:
+    """The anchors and the probes of some documents, one row for each and hash cell.
+
+    ``runs`` holds, per document, the hashes of all its runs of ``BLOCK`` words.
+    """
+    hashes = np.concatenate(runs)
+    owner = np.repeat(np.asarray(docs, dtype="<i8"), [len(r) for r in runs])
+    anchor = np.concatenate([np.arange(len(r)) % BLOCK == 0 for r in runs])
+    cell = (hashes % np.uint64(cells)).astype(np.int64)
+    order = np.argsort(cell, kind="stable")
+    edges = np.searchsorted(cell[order], np.arange(cells + 1))
+    rows = []
+    for c in range(cells):
+        at = order[edges[c] : edges[c + 1]]
+        if len(at):
+            blocks, holders = _short(hashes[at]), owner[at]
+            rows.append((c, 1, blocks.tobytes(), holders.tobytes()))
+            if anchor[at].any():
+                blocks, holders = earliest(blocks[anchor[at]], holders[anchor[at]])
+                rows.append((c, 0, blocks.tobytes(), holders.tobytes()))
+    return pd.DataFrame(rows, columns=["cell", "probing", "blocks", "docs"])
+
+
+def probe(batches):
+    """Match the packed rows of a partition, anchors before probes: ``doc_id, block`` of hits.
+
+    A probe hits an anchor of a smaller document; that document is returned as well.
+    """
+    anchors, index = [], None
+    for batch in batches:
+        found = []
+        for probing, blocks, docs in zip(batch["probing"], batch["blocks"], batch["docs"]):
+            blocks, docs = np.frombuffer(blocks, dtype="<u4"), np.frombuffer(docs, dtype="<i8")
+            if not probing:
+                anchors.append((blocks, docs))
+                continue
+            if index is None:
+                if not anchors:
+                    return
+                index, first = earliest(*(np.concatenate(part) for part in zip(*anchors)))
+                used = np.zeros(len(index), dtype=bool)
+            at = np.minimum(np.searchsorted(index, blocks), len(index) - 1)
+            hit = (index[at] == blocks) & (first[at] < docs)
+            used[at[hit]] = True
+            found.append(pd.DataFrame({"doc_id": docs[hit], "block": blocks[hit].view("<i4")}))
+        if found:
+            yield pd.concat(found)
+    if index is not None:
+        yield pd.DataFrame({"doc_id": first[used], "block": index[used].view("<i4")})
+
+
+def passages_around(tokens: list[bytes], blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of all passages that contain one of the blocks."""
     passages = run_hashes(tokens, PASSAGE)
-    around = np.asarray(positions, dtype=np.int64)[:, None] - np.arange(PASSAGE - BLOCK + 1)
+    wanted = np.asarray(blocks, dtype="<i4").view("<u4")
+    positions = np.flatnonzero(np.isin(_short(run_hashes(tokens, BLOCK)), wanted))
+    around = positions[:, None] - np.arange(PASSAGE - BLOCK + 1)
     starts = np.unique(around[(around >= 0) & (around < len(passages))])
     return starts, passages[starts].view(np.int64)
 
@@ -91,39 +151,40 @@ def _cut(documents: DataFrame) -> DataFrame:
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """``doc_id, starts``: where a document's passages also start in a smaller ``doc_id``."""
     pickle_package_by_value()
+    cells = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def anchored(batches):
+    def packed(batches):
+        docs, runs, held = [], [], 0
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                at, hashes = anchors(split_words(text))
-                if len(at):
-                    rows.append((doc_id, at, hashes))
-            yield pd.DataFrame(rows, columns=["doc_id", "positions", "blocks"])
+                tokens = split_words(text)
+                if len(tokens) < PASSAGE:
+                    continue
+                docs.append(doc_id)
+                runs.append(run_hashes(tokens, BLOCK))
+                held += len(tokens)
+                if held >= WORDS_PER_PACK:
+                    yield pack(docs, runs, cells)
+                    docs, runs, held = [], [], 0
+        if docs:
+            yield pack(docs, runs, cells)
 
     def hashed(batches):
         for batch in batches:
             parts = []
-            for doc_id, text, positions in zip(batch["doc_id"], batch["text"], batch["positions"]):
-                starts, hashes = passages_around(split_words(text), positions)
+            for doc_id, text, blocks in zip(batch["doc_id"], batch["text"], batch["blocks"]):
+                starts, hashes = passages_around(split_words(text), blocks)
                 parts.append(pd.DataFrame({"doc_id": doc_id, "start": starts, "passage": hashes}))
             yield pd.concat(parts) if parts else pd.DataFrame(columns=["doc_id", "start", "passage"])
 
     texts = documents.select("doc_id", "text")
-    found = stored(
-        texts.mapInPandas(anchored, "doc_id long, positions array<long>, blocks array<long>"), "anchors"
-    )
-    placed = found.select("doc_id", F.explode(F.arrays_zip("positions", "blocks")).alias("a")).select(
-        "doc_id", F.col("a.positions").alias("position"), F.col("a.blocks").alias("block")
-    )
-    shared = placed.groupBy("block").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    # Stored, what repeats meets the rows in a plain join, whose hot keys Spark can split.
-    shared = stored(shared.where("low < high").select("block"), "shared-anchors")
-    near = (
-        placed.join(shared, "block")
-        .groupBy("doc_id")
-        .agg(F.collect_list("position").alias("positions"))
+    hits = (
+        texts.mapInPandas(packed, "cell int, probing int, blocks binary, docs binary")
+        .repartitionById(cells, F.col("cell"))
+        .sortWithinPartitions("probing")
+        .mapInPandas(probe, "doc_id long, block int")
     )
+    near = hits.groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
     passages = stored(
         texts.join(near, "doc_id").mapInPandas(hashed, "doc_id long, start long, passage long"), "passages"
     )
