@@ -4,8 +4,8 @@ Settings follow the classic recipe: a length-``rank`` vector per user and item,
 bias terms, regularisation scaled by each id's rating count (Spark's
 weighted-lambda rule), a seeded random start and a fixed number of sweeps; each
 sweep solves the item side, then the user side. Fitting shuffles the ratings into
-user and item blocks once; ``num_blocks`` should track the cluster's cores at
-scale, while the default (10) keeps results reproducible between environments.
+user and item blocks once; unless ``num_blocks`` says otherwise, there are as many
+blocks as the session has cores.
 """
 
 from __future__ import annotations

@@ -153,14 +153,23 @@ def score_requests_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_requests(model, tables.score_requests(spark, data_dir))
 
 
+def save_model(model: ALSModel, settings: AlsSettings, path: str) -> None:
+    """Save a model, and beside it the estimator with all settings that it was fitted with."""
+    spark = model.userFactors.sparkSession
+    als.estimator(spark, settings).save(os.path.join(path, "estimator"))
+    model.save(os.path.join(path, "model"))
+
+
 def persist_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the chosen model, load it back and score the requests with the copy."""
-    rank, model = ModelRun(spark, data_dir).best()
-    path = os.path.join(new_run_dir(spark, "chosen_model"), "model")
-    model.write().overwrite().save(path)
-    reloaded = ALSModel.load(path)
+    run = ModelRun(spark, data_dir)
+    rank, model = run.best()
+    path = new_run_dir(spark, "chosen_model")
+    save_model(model, run.settings.with_rank(rank), path)
+    run.release()
+    reloaded = ALSModel.load(os.path.join(path, "model"))
     scored = score_requests(reloaded, tables.score_requests(spark, data_dir))
-    return scored.select("request_id", "prediction", F.lit(rank).alias("rank"))
+    return scored.select("request_id", "prediction", F.lit(reloaded.rank).alias("rank"))
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +271,8 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
         run.ratings.select("user_id", "item_id"), k=TOP_N,
     )
     path = os.path.join(new_run_dir(spark, "recommendations"), "by_user")
-    recommend.attach_titles(picks, names).write.mode("overwrite").parquet(path)
+    recommend.attach_titles(picks, names).write.parquet(path)
+    run.release()
     return spark.read.parquet(path)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators import approx, coverage, evaluate, merge, profile, sampling, stats
+from cinerank.sinks.workspace import new_run_dir
 from cinerank.sources import catalogue, new_ratings, rating_lines, tables
 
 
@@ -193,10 +194,20 @@ def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 # Newcomers' entries ---------------------------------------------------------
 
 
-def newcomer_ratings_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return new_ratings.validate_entries(
+def newcomer_ratings_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write accepted and rejected entries to a folder each, and return both.
+
+    The folders are ``status=accepted`` and ``status=rejected`` in ``out_dir``, which must
+    not exist yet; the default is a fresh folder under the shared checkpoint folder.
+    """
+    checked = new_ratings.validate_entries(
         tables.new_ratings(spark, data_dir), titles(spark, data_dir)
     )
+    path = out_dir or new_run_dir(spark, "entries")
+    checked.write.partitionBy("status").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select(*checked.columns)
 
 
 def append_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

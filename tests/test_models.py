@@ -72,6 +72,14 @@ def test_saved_model_scores_the_same(spark, small_dir):
     assert before == after
 
 
+def test_saved_settings_are_those_of_the_fit(spark, rank4, tmp_path):
+    settings = als.AlsSettings(rank=4, reg=0.2, max_iter=3, seed=9)
+    models.save_model(rank4, settings, str(tmp_path))
+    loaded = ALS.load(str(tmp_path / "estimator"))
+    assert (loaded.getRank(), loaded.getRegParam(), loaded.getMaxIter(), loaded.getSeed()) == (4, 0.2, 3, 9)
+    assert ALSModel.load(str(tmp_path / "model")).rank == 4
+
+
 def _brute_force(users, items, seen, k):
     ids = np.array(sorted(items))
     mat = np.stack([items[i] for i in ids])

@@ -136,49 +136,95 @@ def test_approximate_median_is_a_central_value(spark, mid_dir):
         assert any(abs(i - n / 2) <= 0.01 * n + 1 for i in spots)
 
 
-def test_merging_file_by_file_equals_one_merge(spark, small_dir, tmp_path):
-    from cinerank.plans.incremental import apply_in_arrival_order
+def _rows(df):
+    rounded = lambda v: round(v, 9) if isinstance(v, float) else v
+    return sorted((tuple(map(rounded, r)) for r in df.collect()), key=repr)
+
+
+def test_stored_statistics_resume_with_new_files(spark, small_dir, tmp_path, monkeypatch):
+    """Half the files, a stop before the commit, then all files: the same as all at once."""
+    from cinerank.plans import incremental
+    from cinerank.sinks.store import Store
     from cinerank.sources import tables as sources
     from cinerank.streaming.state import RatingsState
 
     lines = sources.rating_lines(spark, small_dir)
-    stepwise = RatingsState(spark, str(tmp_path / "stepwise"), tables=("current", "item_stats"))
-    apply_in_arrival_order(stepwise, lines, period="year")
-    at_once = RatingsState(spark, str(tmp_path / "at_once"), tables=("current", "item_stats"))
-    at_once.apply(lines, 0)
+    early = lines.where("arrived_at < timestamp'2020-07-15'")
+    kept = ("current", "item_stats", "quarantine")
+    stepwise = RatingsState(spark, str(tmp_path / "stepwise"), tables=kept)
+    assert stepwise.apply_new_files(early)
+    store = Store(spark, str(tmp_path / "versions"))
+    assert incremental.merge_lines(store, early)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Store, "commit", stop)
+        for stopped in (lambda: stepwise.apply_new_files(lines), lambda: incremental.merge_lines(store, lines)):
+            try:
+                stopped()
+            except KeyboardInterrupt:
+                continue
+            raise AssertionError("the run should have stopped before its commit")
+
+    resumed = RatingsState(spark, str(tmp_path / "stepwise"), tables=kept)
+    store = Store(spark, str(tmp_path / "versions"))
+    assert resumed.apply_new_files(lines) and incremental.merge_lines(store, lines)
+    at_once = RatingsState(spark, str(tmp_path / "at_once"), tables=kept)
+    assert at_once.apply(lines, 0)
     assert at_once.apply(lines, 0) is False
-    for read in ("current_ratings", "item_stats"):
-        a = sorted(map(tuple, getattr(stepwise, read)().drop("last_source").collect()), key=repr)
-        b = sorted(map(tuple, getattr(at_once, read)().drop("last_source").collect()), key=repr)
-        assert len(a) == len(b)
-        assert all(x[:2] == y[:2] and abs(x[2] - y[2]) < 1e-9 if isinstance(x[2], float)
-                   else x == y for x, y in zip(a, b))
+    for read in ("current_ratings", "item_stats", "clean_ratings", "quarantine"):
+        assert _rows(getattr(resumed, read)()) == _rows(getattr(at_once, read)())
+    assert _rows(incremental.stored_ratings(store)) == _rows(at_once.current_ratings())
+    assert not resumed.apply_new_files(lines) and not incremental.merge_lines(store, lines)
+
+
+def test_jobs_given_the_same_folder_change_nothing(spark, small_dir, tmp_path):
+    from cinerank.plans import incremental
+
+    for name in ("ingest_rating_files", "incremental_item_stats"):
+        job, folder = getattr(incremental, name), str(tmp_path / name)
+        assert _rows(job(spark, small_dir, folder)) == _rows(job(spark, small_dir, folder))
+    folder = str(tmp_path / "current")
+    before = _rows(incremental.current_ratings(spark, small_dir, folder))
+    merged = _rows(incremental.upsert_new_ratings(spark, small_dir, folder))
+    assert merged == _rows(incremental.upsert_new_ratings(spark, small_dir, folder))
+    assert before == _rows(incremental.current_ratings(spark, small_dir, folder))
 
 
 def test_upsert_rerun_changes_nothing(spark, tmp_path):
-    from cinerank.plans.incremental import UPSERT_DDL, merge_entries
+    from cinerank.plans.incremental import merge_entries, merge_lines, stored_ratings_with_entries
     from cinerank.sinks.store import Store
 
     t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2027, 1, 1)
     store = Store(spark, str(tmp_path / "upsert"))
-    base = spark.createDataFrame(
-        [(1, 10, 3.0, t1, "lines", False)], UPSERT_DDL
+    # A made-up rating file of one line.
+    lines = spark.createDataFrame(
+        [("f", 1, "1::10::3::1700000000", t1)], "source string, line_no int, value string, arrived_at timestamp"
     )
-    store.write_snapshot("current", 0, base)
-    store.commit(0)
+    assert merge_lines(store, lines) is True
     entries = spark.createDataFrame(
         [(1, 10, 5.0, t2), (2, 20, 4.0, t2)],
         "user_id bigint, item_id bigint, rating double, entered_at timestamp",
     )
-    assert merge_entries(store, entries, 1) is True
-    first = sorted(map(tuple, store.read_snapshot("current", UPSERT_DDL, [0, 1]).collect()))
-    assert merge_entries(store, entries, 1) is False
-    again = sorted(map(tuple, store.read_snapshot("current", UPSERT_DDL,
-                                                  store.committed_batches()).collect()))
+    assert merge_entries(store, entries) is True
+    first = sorted(map(tuple, stored_ratings_with_entries(store).collect()))
+    assert merge_entries(store, entries) is False
+    again = sorted(map(tuple, stored_ratings_with_entries(Store(spark, store.root)).collect()))
     assert first == again
     assert [r[4:] for r in first] == [("new", True), ("new", False)]
 
 
+def test_validated_entries_are_written_by_status(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "entries")
+    checked = tables.newcomer_ratings_validation(spark, small_dir, folder)
+    accepted = spark.read.parquet(f"{folder}/status=accepted")
+    rejected = spark.read.parquet(f"{folder}/status=rejected")
+    assert accepted.where("reason is not null").isEmpty() and rejected.where("reason is null").isEmpty()
+    assert accepted.count() + rejected.count() == checked.count()
+
+
 def test_recommend_filters_support_before_the_cut(spark):
     predictions = spark.createDataFrame(
         [(0, 20, 3.0), (0, 30, 5.4), (0, 40, 4.0), (0, 50, float("nan")), (0, 30, 5.0)],
