@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS, ALSModel
 
 from cinerank.operators import als, recommend
 from cinerank.operators.als import AlsSettings
@@ -73,7 +76,7 @@ def test_saved_model_scores_the_same(spark, small_dir):
 
 
 def test_saved_settings_are_those_of_the_fit(spark, rank4, tmp_path):
-    settings = als.AlsSettings(rank=4, reg=0.2, max_iter=3, seed=9)
+    settings = AlsSettings(rank=4, reg=0.2, max_iter=3, seed=9)
     models.save_model(rank4, settings, str(tmp_path))
     loaded = ALS.load(str(tmp_path / "estimator"))
     assert (loaded.getRank(), loaded.getRegParam(), loaded.getMaxIter(), loaded.getSeed()) == (4, 0.2, 3, 9)
@@ -117,3 +120,64 @@ def test_recommendations_exclude_seen_items(spark, small_dir):
     clean = tables.clean(spark, small_dir).select("user_id", "item_id")
     assert picks.join(clean, ["user_id", "item_id"]).count() == 0
     assert picks.groupBy("user_id").count().where("count > 20").count() == 0
+
+
+def _vectors(factors):
+    return {r["id"]: np.array(r["features"], dtype=np.float64) for r in factors.collect()}
+
+
+def _error(model, rows):
+    """Root mean squared error over the rows that the model can score, and their number."""
+    users, items = _vectors(model.userFactors), _vectors(model.itemFactors)
+    errors = [users[r["user_id"]] @ items[r["item_id"]] - r["rating"]
+              for r in rows.collect() if r["user_id"] in users and r["item_id"] in items]
+    return float(np.sqrt(np.mean(np.square(errors)))), len(errors)
+
+
+def test_factor_job_returns_the_fitted_vectors(spark, small_dir, rank4):
+    found = {(r["kind"], r["id"]): r["features"] for r in models.als_factors(spark, small_dir).collect()}
+    want = {("user", i): v for i, v in _vectors(rank4.userFactors).items()}
+    want |= {("item", i): v for i, v in _vectors(rank4.itemFactors).items()}
+    assert set(found) == set(want)
+    assert all(np.allclose(found[key], want[key], atol=1e-4) for key in want)
+
+
+def test_holdout_error_by_hand(spark, small_dir, run):
+    rank, model = run.best()
+    row = models.holdout_test_rmse(spark, small_dir).first()
+    rmse, n_pairs = _error(model, run.test)
+    assert (row["rank"], row["n_pairs"]) == (rank, n_pairs)
+    assert row["rmse"] == pytest.approx(rmse, abs=1e-4)
+    bands = models.error_by_user_activity(spark, small_dir).collect()
+    assert sum(b["n_pairs"] for b in bands) == n_pairs
+    assert sum(b["rmse"] ** 2 * b["n_pairs"] for b in bands) == pytest.approx(rmse**2 * n_pairs, rel=1e-3)
+
+
+def test_newcomers_refit_and_picks_by_hand(spark, small_dir, run):
+    rank, model = models.newcomer_model(run)
+    row = models.newcomer_retrain_rmse(spark, small_dir).first()
+    rmse, n_pairs = _error(model, run.test)
+    assert (row["rank"], row["n_pairs"]) == (rank, n_pairs)
+    assert row["rmse"] == pytest.approx(rmse, abs=1e-4)
+
+    titles = {r["item_id"] for r in tables.titles(spark, small_dir).collect()}
+    counts = Counter(r["item_id"] for r in run.ratings.collect())
+    items = {i: v for i, v in _vectors(model.itemFactors).items() if counts[i] > 200 and i in titles}
+    entries = {(r["user_id"], r["item_id"]) for r in sources.new_ratings(spark, small_dir).collect()}
+    people = {u for u, _ in entries}
+    users = {u: v for u, v in _vectors(model.userFactors).items() if u in people}
+    want = {(u, position): p for u, ranked in _brute_force(users, items, entries, 20).items()
+            for position, (_, p) in enumerate(ranked, 1)}
+    picks = models.newcomer_top_picks(spark, small_dir).collect()
+    assert picks and {(r["user_id"], r["position"]) for r in picks} == set(want)
+    assert all(abs(r["prediction"] - want[r["user_id"], r["position"]]) < 1e-3 for r in picks)
+
+
+def test_grid_and_iteration_tables(spark, small_dir):
+    grid = models.als_grid_search(spark, small_dir).collect()
+    assert len({(r["rank"], r["reg"]) for r in grid}) == len(grid) == 9
+    assert [r["rmse"] for r in grid if r["is_best"]] == [min(r["rmse"] for r in grid)]
+    curve = sorted(models.als_iteration_curve(spark, small_dir).collect())
+    assert [r["iterations"] for r in curve] == list(range(1, 21))
+    assert all(b["train_rmse"] <= 1.01 * a["train_rmse"] for a, b in zip(curve, curve[1:]))
+    assert len({r["n_pairs"] for r in [*grid, *curve]}) == 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from cinerank.operators import evaluate, merge, sampling, stats
 from cinerank.plans import tables
@@ -123,6 +124,22 @@ def test_approximate_distinct_raters_within_bounds(spark, mid_dir):
     assert errors[int(0.95 * len(errors)) - 1] <= 0.05
 
 
+def test_approximate_totals_and_most_rated_items(spark, mid_dir):
+    ratings = tables.clean(spark, mid_dir).select("user_id", "item_id").collect()
+    n = len(ratings)
+    row = tables.approx_distinct_users(spark, mid_dir).first()
+    assert row["n_ratings"] == n
+    for estimate, column in ((row["approx_users"], "user_id"), (row["approx_items"], "item_id")):
+        true = len({r[column] for r in ratings})
+        assert abs(estimate - true) <= 0.02 * true
+    counts = Counter(r["item_id"] for r in ratings)
+    top = sorted(tables.approx_most_rated_items(spark, mid_dir).collect())
+    assert [r["position"] for r in top] == list(range(1, 51))
+    assert all(abs(r["approx_count"] - counts[r["item_id"]]) <= 0.001 * n for r in top)
+    fiftieth = sorted(counts.values(), reverse=True)[49]
+    assert {i for i, c in counts.items() if c > fiftieth + 0.002 * n} <= {r["item_id"] for r in top}
+
+
 def test_approximate_median_is_a_central_value(spark, mid_dir):
     ratings = tables.clean(spark, mid_dir)
     per_item = {}
