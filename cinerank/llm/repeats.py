@@ -12,7 +12,6 @@ the anchors in a partition of their hash.
 
 from __future__ import annotations
 
-import hashlib
 
 import numpy as np
 import pandas as pd
