@@ -69,7 +69,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float =
     are ignored. Returns ``doc_id, item_id, match`` (the largest share of equal words
     around a hit) and ``position`` (the word at which the compared stretch begins), one row
     per pair.
-    Passages under nine words and null texts match nothing; repeated rows change nothing.
+    Passages under nine words, null texts and documents without an id match nothing;
+    repeated rows change nothing.
 
     The seeds are broadcast in blocks of at most ``SEEDS_PER_BLOCK``, one pass over the
     documents for each, so what a task holds does not depend on the benchmark's size.
@@ -110,9 +111,12 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float =
 
 
 def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark passage."""
-    found = find_passages(documents, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return documents.join(found, F.col("doc_id") == F.col("_found"), "left_anti")
+    """The documents, with all their columns, that hold no benchmark passage.
+
+    Rows without an id cannot be named as leaks, so they all stay.
+    """
+    found = find_passages(documents, benchmark).select("doc_id").distinct()
+    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,7 @@ NAMES = (
     r"\b(content|article|post|entry|story|main|body)\b",
 )
 _NAMES = tuple(re.compile(n) for n in NAMES)
+_CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
 STEPS = 400
 PENALTY = 1e-3
 
@@ -117,6 +118,10 @@ class _Blocks(HTMLParser):
             while self.pop() != tag:
                 pass
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...]>`` up to its end, whatever stands in it."""
+        return self.parse_bogus_comment(i, 0)
+
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.pieces.append(data)
@@ -125,10 +130,14 @@ class _Blocks(HTMLParser):
 
 
 def leaf_blocks(html: str | None) -> list[tuple[int, str, int]]:
-    """The leaf blocks of a page in order; broken markup ends elements as browsers do."""
+    """The leaf blocks of a page in order; broken markup ends elements as browsers do.
+
+    A tag or comment that the end of the page cuts off is dropped.
+    """
     parser = _Blocks()
     parser.feed(html or "")
-    parser.close()
+    if not _CUT_OFF.match(parser.rawdata):
+        parser.close()
     parser.flush()
     return parser.blocks
 

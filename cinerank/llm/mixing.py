@@ -225,15 +225,15 @@ def mix(documents: DataFrame, weights=WEIGHTS, total_share=TOTAL_SHARE) -> DataF
 def mixed_documents(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: every document as often as its plan says.
 
-    ``doc_id`` identifies a document; where rows share an id, each takes the copies that
-    the plan gives the id at least.
+    ``doc_id`` identifies a document; where rows share an id or have none, each takes the
+    copies that the plan gives the id at least.
     """
-    copies = plan.groupBy("doc_id").agg(F.min("copies").alias("_copies"))
-    columns = documents.columns
+    copies = plan.groupBy("doc_id").agg(F.min("copies").cast("int").alias("copies")).where("copies > 0")
+    whole = documents.select(F.struct("*").alias("document"))
     return (
-        documents.join(copies.where("_copies > 0"), "doc_id")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*columns)
+        whole.join(copies, F.col("document.doc_id").eqNullSafe(F.col("doc_id")))
+        .select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document"))
+        .select("document.*")
     )
 
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm.text import read_table, stored
+from cinerank.llm.text import read_table
 from cinerank.sinks.workspace import pickle_package_by_value
 
 MAX_EXAMPLES = 20_000
@@ -83,15 +83,15 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityM
     return QualityModel(tuple(float(x) for x in w[:-1] / scale), float(w[-1]), prior)
 
 
-def with_features(documents: DataFrame, column: str = "features") -> DataFrame:
-    """Add the features of ``text``; an input column of that name is replaced."""
+def features_of(text: Column) -> Column:
+    """The features of each text as an array."""
     pickle_package_by_value()
 
     @F.pandas_udf("array<double>")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in texts])
 
-    return documents.withColumn(column, of("text"))
+    return of(text)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -99,21 +99,31 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def train(described: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
+def train(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
     """Fit on labelled documents outside the held-out quarter.
 
-    Takes ``doc_id, features`` and ``doc_id, quality``. At most ``max_examples`` rows are
+    Takes ``doc_id, text`` and ``doc_id, quality``. At most ``max_examples`` documents are
     used, chosen by a hash of their ids. Those of quality 1 are the positives; all of them
     with their labels hidden are the unlabelled text; the prior is the share of quality 1.
-    Null labels are left out. Without a positive example, every text scores one half.
+    Null labels are left out, and an id counts once. Without a positive example, every text
+    scores one half.
     """
-    examples = (
-        described.where(~held_out(F.col("doc_id")))
-        .join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id")
+    chosen = (
+        labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
+        .join(documents.select("doc_id"), "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.min("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
-        .select("features", "quality")
+    )
+    examples = (
+        documents.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .select("doc_id", "quality", features_of(F.col("text")).alias("features"))
+        .groupBy("doc_id", "quality")
+        .agg(F.min("features").alias("features"))
         .toPandas()
+        .sort_values("doc_id")
     )
     good = examples["quality"].to_numpy() == 1
     if not good.any():
@@ -124,11 +134,8 @@ def train(described: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
 
 def keep_good(documents: DataFrame, labels: DataFrame, keep_score: float = KEEP_SCORE) -> DataFrame:
     """The documents, with all their columns, that score at least ``keep_score``."""
-    described = stored(with_features(documents.select("doc_id", "text")).drop("text"), "quality-features")
-    model = train(described, labels)
-    columns = documents.columns
-    scored = with_features(documents, "_features")
-    return scored.where(model.score(F.col("_features")) >= keep_score).select(*columns)
+    model = train(documents, labels)
+    return documents.where(model.score(features_of(F.col("text"))) >= keep_score)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +144,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     Null and empty texts are scored like any other.
     """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    described = stored(with_features(documents).drop("text"), "quality-features")
-    model = train(described, read_table(spark, data_dir, "labels"))
-    score = model.score(F.col("features"))
-    return described.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= KEEP_SCORE).cast("int")
-    )
+    model = train(documents, read_table(spark, data_dir, "labels"))
+    described = documents.select("doc_id", features_of(F.col("text")).alias("features"))
+    return described.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("features")).alias("score")
+    ).withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))

@@ -135,16 +135,16 @@ def keep_words(tokens: list[bytes], starts: np.ndarray) -> list[bytes]:
 def _cut(documents: DataFrame) -> DataFrame:
     """Remove the passages at ``starts`` from each text."""
 
-    def cut(batches):
-        for batch in batches:
-            rows = []
-            for doc_id, text, starts in zip(batch["doc_id"], batch["text"], batch["starts"]):
-                tokens = split_words(text)
-                left = keep_words(tokens, np.asarray(starts, dtype=np.int64))
-                rows.append((doc_id, len(tokens), len(tokens) - len(left), b" ".join(left).decode("utf-8", "replace")))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "text"])
+    @F.pandas_udf("n_words long, n_removed long, text string")
+    def cut(texts: pd.Series, passages: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, starts in zip(texts, passages):
+            tokens = split_words(text)
+            left = keep_words(tokens, np.asarray(starts, dtype=np.int64))
+            rows.append((len(tokens), len(tokens) - len(left), b" ".join(left).decode("utf-8", "replace")))
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", "text"])
 
-    return documents.mapInPandas(cut, "doc_id long, n_words long, n_removed long, text string")
+    return documents.select("doc_id", cut("text", "starts").alias("left")).select("doc_id", "left.*")
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -199,9 +199,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Takes ``doc_id, text``; other columns are ignored. Returns ``doc_id, n_words,
     n_removed, text`` (the kept words, joined by one space), one row per input row. What
     repeats is judged on the input, not on what other documents have left. Null texts
-    have no words. Ids should be unique: rows that share one count as one document.
+    have no words. Ids should be unique: rows that share one count as one document. Rows
+    without an id have no place in the order, so they neither lose nor claim passages.
     """
-    repeated = stored(repeated_passages(documents), "repeats")
+    repeated = stored(repeated_passages(documents.where("doc_id is not null")), "repeats")
     marked = documents.select("doc_id", "text").join(repeated, "doc_id", "left")
     return _cut(
         marked.select("doc_id", "text", F.coalesce("starts", F.array().cast("array<long>")).alias("starts"))

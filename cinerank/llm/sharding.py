@@ -93,8 +93,9 @@ def with_shards(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
     An input column of that name is replaced.
     """
-    shards = assign_shards(documents, limit).select(F.col("doc_id").alias("_of"), "shard").distinct()
-    return documents.drop("shard").join(shards, F.col("doc_id").eqNullSafe(F.col("_of"))).drop("_of")
+    shards = assign_shards(documents, limit).select("doc_id", "shard").distinct()
+    whole = documents.drop("shard").select(F.struct("*").alias("document"))
+    return whole.join(shards, F.col("document.doc_id").eqNullSafe(F.col("doc_id"))).select("document.*", "shard")
 
 
 def write_shards(documents: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:

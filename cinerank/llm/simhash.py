@@ -155,10 +155,14 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_distance:
 
 
 def one_of_each(documents: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents with the smallest id of their group, each once, with all columns."""
-    found = near_duplicates(documents, shingle, max_distance)
-    chosen = found.groupBy("component_id").agg(F.min("doc_id").alias("_chosen")).select("_chosen")
-    return documents.join(chosen, F.col("doc_id") == F.col("_chosen"), "left_semi").dropDuplicates(["doc_id"])
+    """The documents with the smallest id of their group, each once, with all columns.
+
+    Rows without an id cannot be named as the one to keep, so they all stay.
+    """
+    found = near_duplicates(documents.where("doc_id is not null"), shingle, max_distance)
+    chosen = found.groupBy("component_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    kept = documents.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select(*documents.columns).union(documents.where("doc_id is null"))
 
 
 def hex_digits(value: Column) -> Column:
