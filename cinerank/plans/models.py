@@ -14,7 +14,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import als, coverage, evaluate, recommend, sampling
+from cinerank.operators import als, coverage, evaluate, reasons, recommend, sampling
 from cinerank.operators.als import AlsSettings
 from cinerank.plans.tables import clean, titles
 from cinerank.sinks.workspace import new_run_dir
@@ -224,19 +224,35 @@ def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 # Newcomers ------------------------------------------------------------------------
 
 
-def newcomer_model(run: ModelRun):
-    """Refit at the chosen rank after appending every entered rating to train."""
-    rank, _ = run.best()
+def with_newcomers(run: ModelRun) -> DataFrame:
+    """The training rows, and after them every entered rating."""
     entered = new_ratings.entered_ratings(tables.new_ratings(run.spark, run.data_dir))
-    augmented = run.train.select("user_id", "item_id", "rating").unionByName(
+    return run.train.select("user_id", "item_id", "rating").unionByName(
         entered.select(
             F.col("user_id").cast("int").alias("user_id"),
             F.col("item_id").cast("int").alias("item_id"),
             "rating",
         )
     )
-    s = run.settings.with_rank(rank)
-    return rank, als.fit(run.spark, augmented, s)
+
+
+def newcomer_model(run: ModelRun):
+    """Refit at the chosen rank after appending every entered rating to train."""
+    rank, _ = run.best()
+    return rank, als.fit(run.spark, with_newcomers(run), run.settings.with_rank(rank))
+
+
+def newcomer_picks(run: ModelRun, model: ALSModel, names: DataFrame) -> DataFrame:
+    """``user_id, item_id, prediction, position`` of each newcomer's best unseen items."""
+    entries = tables.new_ratings(run.spark, run.data_dir)
+    people = entries.select(F.col("user_id").cast("int").alias("id")).distinct()
+    return recommend.top_k_unseen(
+        run.spark,
+        model.userFactors.join(people, "id", "left_semi"),
+        recommend.supported_candidates(model, run.ratings, names, RECOMMEND_MIN_COUNT),
+        entries.select("user_id", "item_id"),
+        k=TOP_N,
+    )
 
 
 def newcomer_retrain_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,18 +265,20 @@ def newcomer_retrain_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 def newcomer_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ModelRun(spark, data_dir)
     _, model = newcomer_model(run)
-    entries = tables.new_ratings(spark, data_dir)
     names = titles(spark, data_dir)
-    people = entries.select(F.col("user_id").cast("int").alias("id")).distinct()
-    users = model.userFactors.join(people, "id", "left_semi")
-    picks = recommend.top_k_unseen(
-        spark, users, recommend.supported_candidates(model, run.ratings, names, RECOMMEND_MIN_COUNT),
-        entries.select("user_id", "item_id"), k=TOP_N,
-    )
-    result = recommend.attach_titles(picks, names)
+    result = recommend.attach_titles(newcomer_picks(run, model, names), names)
     return result.withColumn("user_id", F.col("user_id").cast("bigint"))
 
 
+def newcomer_pick_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of a newcomer's own ratings adds to the prediction of each pick."""
+    run = ModelRun(spark, data_dir)
+    _, model = newcomer_model(run)
+    picks = newcomer_picks(run, model, titles(spark, data_dir))
+    found = reasons.pick_reasons(picks, with_newcomers(run), model.itemFactors, run.settings.reg)
+    return found.withColumn("user_id", F.col("user_id").cast("bigint"))
+
+
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top twenty unseen supported items for every user, written and read back."""
     run = ModelRun(spark, data_dir)
