@@ -3,7 +3,8 @@
 A seed covers nine words but hashes only six of them: each of three masks skips every
 third word, starting at another one. Wherever a passage was copied with a word replaced,
 one of the masks skips that word and still hits. A hit is verified by comparing the
-words of document and passage, position by position, on both sides of it.
+words of document and passage, position by position, on both sides of it: the longest
+stretch with enough equal words counts, so a part of a passage is found like the whole.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm.text import read_table, stored
+from cinerank.llm.text import let, read_table, stored
 
 SPAN = 9
 MASKS = tuple(tuple(i for i in range(SPAN) if i % 3 != skipped) for skipped in range(3))
 REACH = 32
 MIN_MATCH = 0.8
+MIN_STRETCH = 13
 SEEDS_PER_BLOCK = 50_000
 
 
@@ -44,31 +46,61 @@ def _seeds(tokens: Column) -> Column:
 
 
 def passage_seeds(benchmark: DataFrame) -> DataFrame:
-    """Seeds of every passage, each with the words up to ``REACH`` places around it.
+    """Seeds of every passage, each with the words around it and the place of the seed there.
 
-    Their size in bytes is bounded by their number, whatever the length of a passage.
+    The words are those of one of the passage's overlapping sections of three times
+    ``REACH``, at least ``REACH`` on both sides where the passage has them. Seeds of one
+    section share them, and their size in bytes is bounded by the number of seeds.
     """
     tokens = benchmark.select("item_id", _tokens(F.col("text")).alias("item"))
     seeds = tokens.select("item_id", "item", _seeds(F.col("item")).alias("seeds")).select(
         "item_id", "item", F.posexplode_outer("seeds").alias("n", "seed")
     )
     start = F.floor(F.col("n") / len(MASKS))
-    first = F.greatest(start - REACH, F.lit(0))
+    first = F.greatest(F.floor(start / REACH) - 1, F.lit(0)) * REACH
     return seeds.select(
         "seed",
         "item_id",
         (start - first).cast("int").alias("lead"),
-        F.slice("item", (first + 1).cast("int"), (start - first + SPAN + REACH).cast("int")).alias("around"),
+        F.slice("item", (first + 1).cast("int"), 3 * REACH).alias("around"),
     ).where(F.col("seed").isNotNull()).distinct()
 
 
+def _longest_stretch(equal: Column, min_match: float) -> Column:
+    """The longest stretch in which at least ``min_match`` of the flags are 1.
+
+    A struct of its ``length``, its number of ``equal`` words and ``before``, the negative
+    number of flags before it; the first of several.
+    """
+    sums = F.aggregate(
+        equal, F.array(F.lit(0)), lambda a, x: F.concat(a, F.array(F.element_at(a, -1) + x))
+    )
+
+    def longest(total: Column) -> Column:
+        def from_here(count: Column, i: Column) -> Column:
+            enough = lambda c, k: (k >= i) & (c - count >= min_match * (k - i) - 1e-9)
+            end = F.array_max(F.transform(total, lambda c, k: F.when(enough(c, k), k)))
+            return let(
+                end,
+                lambda e: F.struct(
+                    (e - i).alias("length"), (F.get(total, e) - count).alias("equal"), (-i).alias("before")
+                ),
+            )
+
+        return F.array_max(F.transform(total, from_here))
+
+    return let(sums, longest)
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float = MIN_MATCH) -> DataFrame:
     """Documents that hold a benchmark passage.
 
     Takes documents with ``doc_id, text`` and passages with ``item_id, text``; other columns
-    are ignored. Returns ``doc_id, item_id, match`` (the largest share of equal words
-    around a hit) and ``position`` (the word at which the compared stretch begins), one row
-    per pair.
+    are ignored. A document holds a passage if at least ``MIN_STRETCH`` successive words of
+    it, or all if it has fewer, stand there with a share of ``min_match`` equal. An added or
+    missing word ends a stretch; each side of it counts by itself. Returns ``doc_id, item_id,
+    match`` (the share of equal words in the longest stretch) and ``position`` (the
+    document's word at which it begins), one row per pair.
     Passages under nine words, null texts and documents without an id match nothing;
     repeated rows change nothing.
 
@@ -93,20 +125,41 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float =
 
     def compare(hit: Column) -> Column:
         at = lambda k: hit["start"] + k
-        equal = F.filter(hit["around"], lambda word, k: (at(k) >= 0) & (F.get("tokens", at(k)) == word))
+        same = lambda word, k: (at(k) >= 0) & F.coalesce(F.get("tokens", at(k)) == word, F.lit(False))
+        equal = F.transform(hit["around"], lambda word, k: same(word, k).cast("int"))
+        needed = F.least(F.size(hit["around"]), F.lit(MIN_STRETCH))
+
+        def verified(flags: Column) -> Column:
+            enough = F.size(F.array_remove(flags, 0)) >= min_match * needed - 1e-9
+            return F.when(enough, _longest_stretch(flags, min_match))
+
         return F.struct(
             hit["item_id"].alias("item_id"),
-            F.greatest(hit["start"], F.lit(0)).alias("position"),
-            (F.size(equal) / F.size(hit["around"])).alias("match"),
+            hit["start"].alias("start"),
+            needed.alias("needed"),
+            let(equal, verified).alias("stretch"),
         )
 
     compared = tokens.join(located, "doc_id").select("doc_id", F.transform("hits", compare).alias("compared"))
-    return (
+    best = (
         compared.select("doc_id", F.explode_outer("compared").alias("c"))
-        .select("doc_id", "c.*")
-        .where(F.col("match") >= min_match)
-        .groupBy("doc_id", "item_id")
-        .agg(F.max("match").alias("match"), F.min("position").alias("position"))
+        .where(F.col("c.stretch.length") >= F.col("c.needed"))
+        .groupBy("doc_id", F.col("c.item_id").alias("item_id"))
+        .agg(
+            F.max(
+                F.struct(
+                    "c.stretch.length",
+                    "c.stretch.equal",
+                    (F.col("c.stretch.before") - F.col("c.start")).alias("before"),
+                )
+            ).alias("best")
+        )
+    )
+    return best.select(
+        "doc_id",
+        "item_id",
+        (F.col("best.equal") / F.col("best.length")).alias("match"),
+        F.greatest(-F.col("best.before"), F.lit(0)).alias("position"),
     )
 
 
