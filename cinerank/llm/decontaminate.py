@@ -1,8 +1,9 @@
 """Find benchmark passages in documents through spaced seeds.
 
-A seed covers nine words but hashes only six of them: each of three masks skips every
-third word, starting at another one. Wherever a passage was copied with a word replaced,
-one of the masks skips that word and still hits. A hit is verified by comparing the
+A seed hashes four words: four in a row, or two pairs with one word left out between them.
+Whichever fifth of a passage's words is replaced, at least one such group stays whole in
+nine words or more. Passages under nine words count only if all their words are there.
+A hit is verified by comparing the
 words of document and passage, position by position, on both sides of it: the longest
 stretch with enough equal words counts, so a part of a passage is found like the whole.
 """
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.text import let, read_table, stored
 
-SPAN = 9
-MASKS = tuple(tuple(i for i in range(SPAN) if i % 3 != skipped) for skipped in range(3))
+MASKS = ((0, 1, 2, 3), (0, 1, 3, 4))
+# For passages too short for the others: one to three words.
+SHORT_MASKS = ((0,), (0, 1), (0, 1, 2))
 REACH = 32
 MIN_MATCH = 0.8
 MIN_STRETCH = 13
+MIN_INEXACT = 9
 SEEDS_PER_BLOCK = 50_000
 
 
@@ -30,19 +33,15 @@ def _tokens(text: Column) -> Column:
     return F.transform(F.filter(spelled, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(tokens: Column) -> Column:
-    """The hash of each mask at each position: three entries per position.
+def _seeds(tokens: Column, masks: tuple[tuple[int, ...], ...]) -> Column:
+    """The hash of each mask at each position: ``len(masks)`` entries per position.
 
-    Explode them with an outer explode: for an inner one the optimizer adds a filter on
-    their number, which computes them a second time without the shared word array.
+    Masks that reach beyond the last word hash fewer words. Explode the entries with an
+    outer explode: for an inner one the optimizer adds a filter on their number, which
+    computes them a second time without the shared word array.
     """
-    at = lambda i: F.array(
-        *[F.xxhash64(F.lit(n), *[F.get(tokens, i + k) for k in mask]) for n, mask in enumerate(MASKS)]
-    )
-    return F.when(
-        F.size(tokens) >= SPAN,
-        F.flatten(F.transform(F.sequence(F.lit(0), F.size(tokens) - SPAN), at)),
-    )
+    at = lambda i: F.array(*[F.xxhash64(F.lit(str(mask)), *[F.get(tokens, i + k) for k in mask]) for mask in masks])
+    return F.when(F.size(tokens) > 0, F.flatten(F.transform(F.sequence(F.lit(0), F.size(tokens) - 1), at)))
 
 
 def passage_seeds(benchmark: DataFrame) -> DataFrame:
@@ -51,19 +50,28 @@ def passage_seeds(benchmark: DataFrame) -> DataFrame:
     The words are those of one of the passage's overlapping sections of three times
     ``REACH``, at least ``REACH`` on both sides where the passage has them. Seeds of one
     section share them, and their size in bytes is bounded by the number of seeds.
+    A passage of under four words has one seed, all its words; ``short`` is their number,
+    and 0 for other seeds.
     """
+    words = F.size("item")
+    whole = F.when(words <= len(SHORT_MASKS), words).otherwise(0)
+    masks = MASKS + SHORT_MASKS
     tokens = benchmark.select("item_id", _tokens(F.col("text")).alias("item"))
-    seeds = tokens.select("item_id", "item", _seeds(F.col("item")).alias("seeds")).select(
-        "item_id", "item", F.posexplode_outer("seeds").alias("n", "seed")
-    )
-    start = F.floor(F.col("n") / len(MASKS))
+    seeds = tokens.select(
+        "item_id", "item", whole.alias("short"), _seeds(F.col("item"), masks).alias("seeds")
+    ).select("item_id", "item", "short", F.posexplode_outer("seeds").alias("n", "seed"))
+    start = F.floor(F.col("n") / len(masks))
+    mask = F.col("n") % len(masks)
+    fits = F.element_at(F.array(*[F.lit(m[-1]) for m in masks]), (mask + 1).cast("int")) + start < words
+    wanted = F.when(F.col("short") > 0, mask == len(MASKS) + F.col("short") - 1).otherwise(mask < len(MASKS))
     first = F.greatest(F.floor(start / REACH) - 1, F.lit(0)) * REACH
-    return seeds.select(
+    return seeds.where(F.col("seed").isNotNull() & fits & wanted).select(
         "seed",
         "item_id",
+        "short",
         (start - first).cast("int").alias("lead"),
         F.slice("item", (first + 1).cast("int"), 3 * REACH).alias("around"),
-    ).where(F.col("seed").isNotNull()).distinct()
+    ).distinct()
 
 
 def _longest_stretch(equal: Column, min_match: float) -> Column:
@@ -97,23 +105,26 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float =
 
     Takes documents with ``doc_id, text`` and passages with ``item_id, text``; other columns
     are ignored. A document holds a passage if at least ``MIN_STRETCH`` successive words of
-    it, or all if it has fewer, stand there with a share of ``min_match`` equal. An added or
-    missing word ends a stretch; each side of it counts by itself. Returns ``doc_id, item_id,
+    it, or all if it has fewer, stand there with a share of ``min_match`` equal; passages
+    under ``MIN_INEXACT`` words must stand there unchanged. An added or missing word ends a
+    stretch; each side of it counts by itself. Returns ``doc_id, item_id,
     match`` (the share of equal words in the longest stretch) and ``position`` (the
     document's word at which it begins), one row per pair.
-    Passages under nine words, null texts and documents without an id match nothing;
+    Passages without words, null texts and documents without an id match nothing;
     repeated rows change nothing.
 
     The seeds are broadcast in blocks of at most ``SEEDS_PER_BLOCK``, one pass over the
     documents for each, so what a task holds does not depend on the benchmark's size.
     """
     seeds = stored(passage_seeds(benchmark), "passage-seeds")
-    blocks = max(1, math.ceil(seeds.count() / SEEDS_PER_BLOCK))
+    counts = {r["short"]: r["count"] for r in seeds.groupBy("short").count().collect()}
+    blocks = max(1, math.ceil(sum(counts.values()) / SEEDS_PER_BLOCK))
+    masks = MASKS + tuple(mask for mask in SHORT_MASKS if len(mask) in counts)
     tokens = documents.select("doc_id", _tokens(F.col("text")).alias("tokens"))
-    probes = tokens.select("doc_id", _seeds(F.col("tokens")).alias("seeds")).select(
+    probes = tokens.select("doc_id", _seeds(F.col("tokens"), masks).alias("seeds")).select(
         "doc_id", F.posexplode_outer("seeds").alias("n", "seed")
     )
-    start = F.floor(F.col("n") / len(MASKS)) - F.col("lead")
+    start = F.floor(F.col("n") / len(masks)) - F.col("lead")
     hits = None
     for block in range(blocks):
         part = seeds.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block)
@@ -128,9 +139,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float =
         same = lambda word, k: (at(k) >= 0) & F.coalesce(F.get("tokens", at(k)) == word, F.lit(False))
         equal = F.transform(hit["around"], lambda word, k: same(word, k).cast("int"))
         needed = F.least(F.size(hit["around"]), F.lit(MIN_STRETCH))
+        least_equal = F.when(needed < MIN_INEXACT, needed).otherwise(min_match * needed - 1e-9)
 
         def verified(flags: Column) -> Column:
-            enough = F.size(F.array_remove(flags, 0)) >= min_match * needed - 1e-9
+            enough = F.size(F.array_remove(flags, 0)) >= least_equal
             return F.when(enough, _longest_stretch(flags, min_match))
 
         return F.struct(
