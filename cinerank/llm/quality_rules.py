@@ -1,8 +1,8 @@
 """Quality rules whose thresholds follow the texts of a language and source.
 
 Fixed cut-offs reject whole sources that merely write differently. Here each measure's
-limit lies a number of spreads beyond its median in the same language and source. The
-medians and spreads come from quantile sketches, which merge: a source with few
+limit lies a number of spreads beyond its upper quartile in the same language and source.
+Quartiles and spreads come from quantile sketches, which merge: a source with few
 documents uses the merged sketches of its whole language.
 """
 
@@ -18,10 +18,11 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MIN_DOCUMENTS = 50
-SPREADS = 5.0
+SPREADS = 8.0
 
-# Measure: the least distance from the median at which a text counts as an outlier.
-MEASURES = {"symbols_per_word": 0.3, "chars_per_word": 4.0, "duplicate_lines": 0.5, "repeated_words": 0.3}
+# Measure: the least distance from the upper quartile at which a text counts as an outlier.
+# It matters where a source's quartiles are equal, as with lines that hardly ever repeat.
+MEASURES = {"symbols_per_word": 0.05, "chars_per_word": 0.1, "duplicate_lines": 0.2, "repeated_words": 0.15}
 
 
 def repeated_words(tokens: Column, window: int = REPEAT_WINDOW) -> Column:
@@ -99,8 +100,8 @@ def _with_measures(counts: DataFrame) -> DataFrame:
 def thresholds(measured: DataFrame) -> DataFrame:
     """Upper limit of each measure per ``lang, source``.
 
-    The spread is taken below the median, so that junk, which lies above it, cannot widen
-    the limit until it makes up half of a source.
+    The spread is the distance from the median to the upper quartile, so that junk, which
+    lies above both, cannot widen the limit until it makes up a quarter of a source.
     """
     sketches = measured.groupBy("lang", "source").agg(
         F.count("*").alias("docs"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
@@ -117,7 +118,7 @@ def thresholds(measured: DataFrame) -> DataFrame:
         "lang",
         "source",
         *[
-            (at(m, 0.5) + F.greatest(F.lit(least), SPREADS * (at(m, 0.5) - at(m, 0.1)))).alias(f"max_{m}")
+            (at(m, 0.75) + F.greatest(F.lit(least), SPREADS * (at(m, 0.75) - at(m, 0.5)))).alias(f"max_{m}")
             for m, least in MEASURES.items()
         ],
     )
