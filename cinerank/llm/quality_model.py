@@ -3,11 +3,13 @@
 Trusted good documents are the positives. The negatives are never named: unlabelled text
 is a mixture of both kinds, and with the share of good text (the class prior) the
 classifier's risk on negatives follows from the other two. The estimate is kept from
-going below zero, where it would reward overfitting (non-negative PU learning).
+going below zero, where it would reward overfitting (non-negative PU learning). The prior
+itself is estimated from how both sets score.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -83,6 +85,22 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityM
     return QualityModel(tuple(float(x) for x in w[:-1] / scale), float(w[-1]), prior)
 
 
+def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good text among the unlabelled.
+
+    Above any score lie at least the prior times as many of the unlabelled as of the
+    positives, in shares of each set. The score where this bound is lowest, with an
+    allowance for chance in small samples, holds the fewest negatives and gives the prior.
+    """
+    weights = fit(positives, unlabelled, 0.5).weights
+    p, u = np.sort(positives @ weights), np.sort(unlabelled @ weights)
+    above_p = 1 - np.searchsorted(p, p) / len(p)
+    above_u = 1 - np.searchsorted(u, p) / len(u)
+    chance = math.sqrt(math.log(40) / 2) * (len(p) ** -0.5 + len(u) ** -0.5)
+    best = np.argmin((above_u + chance) / above_p)
+    return float(min(1.0, above_u[best] / above_p[best]))
+
+
 def features_of(text: Column) -> Column:
     """The features of each text as an array."""
     pickle_package_by_value()
@@ -100,36 +118,45 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityModel:
-    """Fit on labelled documents outside the held-out quarter.
+    """Fit on documents outside the held-out quarter.
 
-    Takes ``doc_id, text`` and ``doc_id, quality``. At most ``max_examples`` documents are
-    used, chosen by a hash of their ids. Those of quality 1 are the positives; all of them
-    with their labels hidden are the unlabelled text; the prior is the share of quality 1.
-    Null labels are left out, and an id counts once. Without a positive example, every text
-    scores one half.
+    Takes ``doc_id, text`` and ``doc_id, quality``. Documents of quality 1 are the positives,
+    at most ``max_examples``; the unlabelled text is a sample of about as many documents,
+    or all if there are fewer, whatever their label. Both are chosen by a hash of their
+    ids, and an id counts once. Without a positive example, every text scores one half.
     """
-    chosen = (
-        labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
-        .join(documents.select("doc_id"), "doc_id", "left_semi")
+    ids = documents.select("doc_id").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    good = (
+        labels.where(F.col("quality").isNotNull())
+        .join(ids, "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"))
+        .where(F.col("quality") == 1)
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
+    share = min(1.0, max_examples / max(1, ids.count()))
+    drawn = ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+    chosen = (
+        good.select("doc_id", F.lit(True).alias("good"), F.lit(False).alias("drawn"))
+        .unionByName(drawn.select("doc_id", F.lit(False).alias("good"), F.lit(True).alias("drawn")))
+        .groupBy("doc_id")
+        .agg(F.max("good").alias("good"), F.max("drawn").alias("drawn"))
+    )
     examples = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "quality", features_of(F.col("text")).alias("features"))
-        .groupBy("doc_id", "quality")
+        .select("doc_id", "good", "drawn", features_of(F.col("text")).alias("features"))
+        .groupBy("doc_id", "good", "drawn")
         .agg(F.min("features").alias("features"))
         .toPandas()
         .sort_values("doc_id")
     )
-    good = examples["quality"].to_numpy() == 1
-    if not good.any():
+    good, drawn = examples["good"].to_numpy(dtype=bool), examples["drawn"].to_numpy(dtype=bool)
+    if not good.any() or not drawn.any():
         return QualityModel((0.0,) * len(FEATURES), 0.0, 0.0)
     values = np.stack(examples["features"].to_list())
-    return fit(values[good], values, float(good.mean()))
+    return fit(values[good], values[drawn], estimate_prior(values[good], values[drawn]))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, keep_score: float = KEEP_SCORE) -> DataFrame:
