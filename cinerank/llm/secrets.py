@@ -3,7 +3,8 @@
 Patterns catch assignments to telling names, access keys and long hexadecimal strings.
 Beyond them, every long unbroken string is scanned with a sliding window whose character
 counts are updated one step at a time; where the Shannon entropy reaches what is usual
-for random characters of its class, the string is reported unless an allow-list names it.
+for random characters of its class, the string is reported. An allow-list takes out known
+placeholders, but not what stands beside them, and strings of plain words.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ CLASSES = (
     (re.compile(r"(?=.*[0-9])(?=.*[A-Za-z]).+"), 3.7),
     (re.compile(r"(?=.*[a-z].*[A-Z].*[a-z].*[A-Z]).+"), 4.0),
 )
-ALLOWED = re.compile(r"(?i)example|placeholder|changeme|0123456789|abcdefghij|^[a-z]+([-_/][a-z]+)*$")
+PLACEHOLDER = re.compile(r"example|placeholder|changeme|0123456789|abcdefghij", re.I)
+PLAIN_WORDS = re.compile(r"[-_/=+]*[A-Z]?[a-z]+([-_/][A-Z]?[a-z]+)*[-_/=+]*")
 
 SCHEMA = "n_assign long, n_access long, n_hex long, n_entropy long, base_sha256 string, spans string"
 
@@ -64,6 +66,13 @@ def random_span(string: str, least: float, window: int = WINDOW) -> tuple[int, i
     return None if first is None else (first, last)
 
 
+def unlisted_parts(string: str) -> list[tuple[int, str]]:
+    """``(start, part)`` of what the allow-list leaves of a string."""
+    cuts = [0, *(place for m in PLACEHOLDER.finditer(string) for place in m.span()), len(string)]
+    parts = [(start, string[start:end]) for start, end in zip(cuts[::2], cuts[1::2])]
+    return [(start, part) for start, part in parts if len(part) >= WINDOW and not PLAIN_WORDS.fullmatch(part)]
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every finding, by start; kinds are places in ``KINDS``."""
     text = text or ""
@@ -79,11 +88,10 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
                 if m.end() - m.start() >= least:
                     found.append((m.start(), kind, m.end()))
         for m in CANDIDATE.finditer(text, long.start(), long.end()):
-            if ALLOWED.search(m[0]):
-                continue
-            least = next((bits for characters, bits in CLASSES if characters.fullmatch(m[0])), math.inf)
-            if least < math.inf and (span := random_span(m[0], least)):
-                found.append((m.start() + span[0], 3, m.start() + span[1]))
+            for start, part in unlisted_parts(m[0]):
+                least = next((bits for characters, bits in CLASSES if characters.fullmatch(part)), math.inf)
+                if least < math.inf and (span := random_span(part, least)):
+                    found.append((m.start() + start + span[0], 3, m.start() + start + span[1]))
     return sorted(found)
 
 
