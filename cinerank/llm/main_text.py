@@ -21,11 +21,15 @@ from cinerank.llm import labelled_pages
 from cinerank.llm.text import read_table
 from cinerank.sinks.workspace import pickle_package_by_value
 
-SKIPPED = frozenset("head script style noscript template svg iframe object canvas math".split())
+SKIPPED = frozenset("head script style noscript template svg iframe object canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup"
-    " time tt u var wbr".split()
+    " time tt u var wbr"
+    # Formulas stand within their sentence.
+    " math annotation annotation-xml maction menclose merror mfenced mfrac mi mlabeledtr mmultiscripts mn mo mover"
+    " mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder"
+    " munderover none semantics".split()
 )
 # An opening tag of the second kind ends an open element of the first.
 ENDS_PARAGRAPH = frozenset(
