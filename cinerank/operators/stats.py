@@ -38,9 +38,9 @@ def min_support(stats: DataFrame, min_count: int) -> DataFrame:
     return stats.where(F.col("n_ratings") > min_count)
 
 
-def _leaderboard_order() -> list:
+def _leaderboard_order(average: str = "avg_rating") -> list:
     return [
-        leaderboard_key(F.col("avg_rating")).desc(),
+        leaderboard_key(F.col(average)).desc(),
         F.col("title").desc(),
         F.col("item_id").asc(),
     ]
@@ -89,6 +89,57 @@ def leaderboard_from_stats(
     return ranked.select("position", "item_id", "title", "avg_rating", "n_ratings")
 
 
+def shrunk_means(ratings: DataFrame) -> DataFrame:
+    """Per item, its mean rating drawn towards the mean of all ratings.
+
+    The fewer ratings an item has, the closer ``shrunk_avg`` lies to the overall mean ``m``:
+    it is ``(n * avg + k * m) / (n + k)``, where ``k`` is the variance of ratings within items
+    divided by the variance between items. Both are estimated from all ratings by the analysis
+    of variance for groups of unequal size. Where items do not differ, or no item has two
+    ratings, every item gets ``m``.
+    """
+    per_item = ratings.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"),
+        F.var_pop("rating").alias("spread"),
+    )
+    n, a = F.col("n_ratings"), F.col("avg_rating")
+    totals = per_item.agg(
+        F.sum(n).alias("N"), F.count(F.lit(1)).alias("I"), (F.sum(n * a) / F.sum(n)).alias("m"),
+        F.sum(n * F.col("spread")).alias("within"), F.sum(n * n).alias("squares"),
+        (F.sum(n * a * a) - F.sum(n * a) * F.sum(n * a) / F.sum(n)).alias("between"),
+    )
+    within = F.try_divide("within", F.col("N") - F.col("I"))
+    estimates = totals.select("m", "N", "I", "squares", "between", within.alias("W")).select(
+        "m", "W",
+        F.try_divide(
+            F.col("between") - (F.col("I") - 1) * F.col("W"), F.col("N") - F.col("squares") / F.col("N")
+        ).alias("B"),
+    )
+    k = F.col("W") / F.col("B")
+    shrunk = F.when(F.col("B") > 0, (n * a + k * F.col("m")) / (n + k)).otherwise(F.col("m"))
+    # ``estimates`` is a single row.
+    return per_item.join(F.broadcast(estimates)).select("item_id", shrunk.alias("shrunk_avg"), "avg_rating", "n_ratings")
+
+
+def shrunk_mean_leaderboard(ratings: DataFrame, titles: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The ``k`` best items by :func:`shrunk_means`, in leaderboard order, without a minimum of ratings."""
+    ranked = _positions(with_titles(shrunk_means(ratings), titles), _leaderboard_order("shrunk_avg"), k)
+    return ranked.select("position", "item_id", "title", "shrunk_avg", "avg_rating", "n_ratings")
+
+
+def trending(recency: DataFrame, min_count: int = LEADERBOARD_MIN_COUNT, k: int = LEADERBOARD_SIZE) -> DataFrame:
+    """The ``k`` supported items whose ratings lately come fastest, against their usual pace.
+
+    ``recency`` holds each item's ``n_ratings`` and its ``recent`` and ``usual`` sums of
+    weights. Their ratio decides, to six decimals; ties go to the lower id.
+    """
+    timed = min_support(recency, min_count).where("usual > 0")
+    scored = timed.withColumn("trend", F.round(F.col("recent") / F.col("usual"), 6))
+    return _positions(scored, [F.col("trend").desc(), F.col("item_id")], k).select(
+        "position", "item_id", "trend", "recent", "usual"
+    )
+
+
 def rating_shortlist(
     ratings: DataFrame,
     titles: DataFrame,

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.operators import approx, coverage, evaluate, merge, profile, sampling, stats
-from cinerank.sinks.workspace import new_run_dir
+from cinerank.operators import approx, coverage, evaluate, merge, profile, resampling, sampling, similarity, stats
+from cinerank.sinks.workspace import new_run_dir, stored
 from cinerank.sources import catalogue, new_ratings, rating_lines, tables
 
 
@@ -82,6 +82,10 @@ def best_rated_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.top_rated(clean(spark, data_dir), titles(spark, data_dir))
 
 
+def shrunk_mean_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.shrunk_mean_leaderboard(clean(spark, data_dir), titles(spark, data_dir))
+
+
 def rating_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.rating_shortlist(clean(spark, data_dir), titles(spark, data_dir))
 
@@ -191,6 +195,20 @@ def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Likeness -----------------------------------------------------------------------
+
+
+def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item with over 200 ratings, the twenty that the same people rated alike."""
+    deviations = stored(similarity.deviations(current(spark, data_dir)), "deviations")
+    return similarity.similar_items(deviations, supported_items(spark, data_dir))
+
+
+def lookalike_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users with at least half of their items in common: possible second accounts."""
+    return similarity.lookalike_raters(stored(similarity.rated_lists(current(spark, data_dir)), "rated_lists"))
+
+
 # Newcomers' entries ---------------------------------------------------------
 
 
@@ -222,6 +240,10 @@ def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.model_rmse(tables.model_scores(spark, data_dir), current(spark, data_dir))
 
 
+def model_error_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resampling.model_error_ranges(tables.model_scores(spark, data_dir), current(spark, data_dir))
+
+
 def per_user_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.per_user_error(
         tables.model_scores(spark, data_dir), current(spark, data_dir)

@@ -11,7 +11,7 @@ import os
 import uuid
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,6 +40,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` under the shared root and read it back.
+
+    What several plans read is then computed once, and a lost executor costs no more than
+    reading it again.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def pickle_package_by_value() -> None:
     """Send this package's functions to Python workers with their code.
 

@@ -312,3 +312,13 @@ def test_unrated_items_without_pairs_join(spark):
                                  "user_id bigint, item_id bigint")
     got = sorted(map(tuple, coverage.unrated_items(users, items, seen).collect()))
     assert got == [(0, 20), (0, 30), (2, 10), (2, 20), (2, 30)]
+
+
+def test_shrunk_means_without_differences(spark):
+    from cinerank.operators.stats import shrunk_means
+
+    same = spark.createDataFrame([(1, 3.0), (1, 3.0), (2, 3.0), (3, 3.0)], "item_id int, rating double")
+    assert {r["shrunk_avg"] for r in shrunk_means(same).collect()} == {3.0}
+    single = spark.createDataFrame([(1, 2.0), (2, 4.0)], "item_id int, rating double")
+    assert {r["shrunk_avg"] for r in shrunk_means(single).collect()} == {3.0}
+    assert shrunk_means(single.limit(0)).count() == 0
