@@ -12,5 +12,8 @@ secrets          credential patterns and high-entropy spans
 decontaminate    benchmark passages found through spaced seeds
 repeats          long exact passages repeated across documents
 sharding         extendible-hash shards under a byte limit
+filter_audit     what quality filters remove in every order of applying them
+vector_copies    near-duplicate embeddings found through learned binary codes
+vector_codes     vectors compressed to codebook entries
 main_text        article text of web pages by a conditional random field
 """
