@@ -14,11 +14,11 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import als, coverage, evaluate, reasons, recommend, sampling
+from cinerank.operators import als, coverage, evaluate, reasons, recommend, sampling, varied
 from cinerank.operators.als import AlsSettings
 from cinerank.plans.tables import clean, titles
-from cinerank.sinks.workspace import new_run_dir
-from cinerank.sources import new_ratings, tables
+from cinerank.sinks.workspace import new_run_dir, stored
+from cinerank.sources import catalogue, new_ratings, tables
 
 SPLIT_WEIGHTS = (6, 2, 2)
 SPLIT_SEED = 0
@@ -86,6 +86,12 @@ class ModelRun:
         """Drop the persisted split once nothing lazy still reads it."""
         self.split.unpersist()
 
+    def finish(self, result: DataFrame, job: str) -> DataFrame:
+        """Store a result that still reads the split, then drop the split."""
+        kept = stored(result, job)
+        self.release()
+        return kept
+
 
 def rank_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ModelRun(spark, data_dir)
@@ -98,7 +104,7 @@ def holdout_test_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ModelRun(spark, data_dir)
     rank, model = run.best()
     err = als.score_pairs_rmse(model, run.test)
-    return err.select(F.lit(rank).alias("rank"), "rmse", "n_pairs")
+    return run.finish(err.select(F.lit(rank).alias("rank"), "rmse", "n_pairs"), "holdout")
 
 
 def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +135,7 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ModelRun(spark, data_dir)
     model = run.fit(4)
     model.write().overwrite().save(os.path.join(new_run_dir(spark, "als_factors"), "model"))
+    run.release()
     return als.factor_table(model)
 
 
@@ -149,7 +156,9 @@ def score_requests(model: ALSModel, requests: DataFrame) -> DataFrame:
 
 
 def score_requests_als(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, model = ModelRun(spark, data_dir).best()
+    run = ModelRun(spark, data_dir)
+    _, model = run.best()
+    run.release()
     return score_requests(model, tables.score_requests(spark, data_dir))
 
 
@@ -216,9 +225,8 @@ def error_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     banded = scored.join(activity, "user_id").withColumn(
         "activity_band", evaluate.band(F.col("n_train"), evaluate.USER_ACTIVITY_BANDS, ">200")
     )
-    return banded.groupBy("activity_band").agg(
-        *evaluate.rmse_columns(F.col("prediction") - F.col("rating"))
-    )
+    errors = banded.groupBy("activity_band").agg(*evaluate.rmse_columns(F.col("prediction") - F.col("rating")))
+    return run.finish(errors, "error_by_activity")
 
 
 # Newcomers ------------------------------------------------------------------------
@@ -247,7 +255,6 @@ def newcomer_picks(run: ModelRun, model: ALSModel, names: DataFrame) -> DataFram
     entries = tables.new_ratings(run.spark, run.data_dir)
     people = entries.select(F.col("user_id").cast("int").alias("id")).distinct()
     return recommend.top_k_unseen(
-        run.spark,
         model.userFactors.join(people, "id", "left_semi"),
         recommend.supported_candidates(model, run.ratings, names, RECOMMEND_MIN_COUNT),
         entries.select("user_id", "item_id"),
@@ -259,7 +266,7 @@ def newcomer_retrain_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ModelRun(spark, data_dir)
     rank, model = newcomer_model(run)
     err = als.score_pairs_rmse(model, run.test)
-    return err.select(F.lit(rank).alias("rank"), "rmse", "n_pairs")
+    return run.finish(err.select(F.lit(rank).alias("rank"), "rmse", "n_pairs"), "newcomer_rmse")
 
 
 def newcomer_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +274,7 @@ def newcomer_top_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model = newcomer_model(run)
     names = titles(spark, data_dir)
     result = recommend.attach_titles(newcomer_picks(run, model, names), names)
-    return result.withColumn("user_id", F.col("user_id").cast("bigint"))
+    return run.finish(result.withColumn("user_id", F.col("user_id").cast("bigint")), "newcomer_picks")
 
 
 def newcomer_pick_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +283,23 @@ def newcomer_pick_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model = newcomer_model(run)
     picks = newcomer_picks(run, model, titles(spark, data_dir))
     found = reasons.pick_reasons(picks, with_newcomers(run), model.itemFactors, run.settings.reg)
-    return found.withColumn("user_id", F.col("user_id").cast("bigint"))
+    return run.finish(found.withColumn("user_id", F.col("user_id").cast("bigint")), "pick_reasons")
+
+
+def varied_newcomer_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty picks per newcomer, each weighed against its likeness in genre to earlier ones."""
+    run = ModelRun(spark, data_dir)
+    _, model = newcomer_model(run)
+    entries = tables.new_ratings(spark, data_dir)
+    people = entries.select(F.col("user_id").cast("int").alias("id")).distinct()
+    found = varied.varied_picks(
+        model.userFactors.join(people, "id", "left_semi"),
+        recommend.supported_candidates(model, run.ratings, titles(spark, data_dir), RECOMMEND_MIN_COUNT),
+        entries.select("user_id", "item_id"),
+        catalogue.item_genres(tables.catalogue_lines(spark, data_dir)),
+        k=TOP_N,
+    )
+    return run.finish(found.withColumn("user_id", F.col("user_id").cast("bigint")), "varied_picks")
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +308,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     _, model = run.best()
     names = titles(spark, data_dir)
     picks = recommend.top_k_unseen(
-        spark, model.userFactors, recommend.supported_candidates(model, run.ratings, names, RECOMMEND_MIN_COUNT),
+        model.userFactors, recommend.supported_candidates(model, run.ratings, names, RECOMMEND_MIN_COUNT),
         run.ratings.select("user_id", "item_id"), k=TOP_N,
     )
     path = os.path.join(new_run_dir(spark, "recommendations"), "by_user")

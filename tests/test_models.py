@@ -100,7 +100,7 @@ def _brute_force(users, items, seen, k):
 def test_top_k_matches_brute_force(spark, run, rank4, block_items):
     seen_df = run.ratings.select("user_id", "item_id")
     picks = recommend.top_k_unseen(
-        spark, rank4.userFactors, rank4.itemFactors, seen_df, k=5, max_block_items=block_items
+        rank4.userFactors, rank4.itemFactors, seen_df, k=5, max_block_items=block_items
     ).collect()
     users = {r["id"]: np.array(r["features"], dtype=np.float64) for r in rank4.userFactors.collect()}
     items = {r["id"]: np.array(r["features"], dtype=np.float64) for r in rank4.itemFactors.collect()}
@@ -181,3 +181,29 @@ def test_grid_and_iteration_tables(spark, small_dir):
     assert [r["iterations"] for r in curve] == list(range(1, 21))
     assert all(b["train_rmse"] <= 1.01 * a["train_rmse"] for a, b in zip(curve, curve[1:]))
     assert len({r["n_pairs"] for r in [*grid, *curve]}) == 1
+
+
+def test_varied_picks_match_a_plain_greedy_choice(spark):
+    from cinerank.operators.varied import varied_picks
+
+    draw = np.random.default_rng(2)
+    items = {i: draw.normal(size=3).round(1) for i in range(1, 61)}
+    users = {u: draw.normal(size=3).round(1) for u in range(1, 5)}
+    genres = {i: {f"g{g}" for g in draw.integers(0, 5, i % 4)} for i in items}
+    seen = {(u, i) for u in users for i in range(u, 60, 7)}
+    vectors = lambda table: spark.createDataFrame([(k, v.tolist()) for k, v in table.items()], "id int, features array<double>")
+    picks = varied_picks(
+        vectors(users), vectors(items), spark.createDataFrame(sorted(seen), "user_id long, item_id long"),
+        spark.createDataFrame([(i, g) for i, gs in genres.items() for g in sorted(gs)], "item_id int, genre string"), k=12,
+    )
+    found = {}
+    for r in picks.orderBy("user_id", "position").collect():
+        found.setdefault(r["user_id"], []).append((r["item_id"], round(r["likeness"], 9)))
+    for user, vector in users.items():
+        left, mine = {i for i in items if (user, i) not in seen}, []
+        while len(mine) < 12:
+            alike = lambda i: max((len(genres[i] & genres[j]) / max(len(genres[i] | genres[j]), 1) for j, _ in mine), default=0.0)
+            best = min(left, key=lambda i: (-round(float(vector @ items[i]) - alike(i), 9), i))
+            mine.append((best, round(alike(best), 9)))
+            left.remove(best)
+        assert found[user] == mine
