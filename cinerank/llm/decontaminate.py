@@ -3,9 +3,12 @@
 A seed hashes four words: four in a row, or two pairs with one word left out between them.
 Whichever fifth of a passage's words is replaced, at least one such group stays whole in
 nine words or more. Passages under nine words count only if all their words are there.
-A hit is verified by comparing the
-words of document and passage, position by position, on both sides of it: the longest
-stretch with enough equal words counts, so a part of a passage is found like the whole.
+
+Documents are read once, however many passages there are. Their seeds are tested against a
+Bloom filter of all passages' seeds, and the few that pass take the words around them along.
+A hit is verified by comparing the words of document and passage, position by position, on
+both sides of it: the longest stretch with enough equal words counts, so a part of a passage
+is found like the whole.
 """
 
 from __future__ import annotations
@@ -24,7 +27,11 @@ REACH = 32
 MIN_MATCH = 0.8
 MIN_STRETCH = 13
 MIN_INEXACT = 9
-SEEDS_PER_BLOCK = 50_000
+# The Bloom filter has 32 bits for each seed and four tests, so that one in 5,000 other seeds
+# passes. Its size is at most 128 MB; from 33 million seeds on, more pass and are joined away.
+FILTER_BITS_PER_SEED = 32
+MAX_FILTER_BITS = 1 << 30
+FILTER_TESTS = 4
 
 
 def _tokens(text: Column) -> Column:
@@ -74,6 +81,24 @@ def passage_seeds(benchmark: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def _filter_places(seed: Column, bits: int) -> list[Column]:
+    """The bits of a filter that stand for a seed, from its two halves."""
+    low, high = seed.bitwiseAND(F.lit((1 << 31) - 1)), F.shiftrightunsigned(seed, 32)
+    return [(low + test * high).bitwiseAND(F.lit(bits - 1)) for test in range(FILTER_TESTS)]
+
+
+def seed_filter(seeds: DataFrame) -> tuple[DataFrame, int]:
+    """A Bloom filter of all seeds: one row with its words of 64 ``bits``, and its size in bits."""
+    wanted = FILTER_BITS_PER_SEED * max(seeds.count(), 1 << 10)
+    size = min(1 << math.ceil(math.log2(wanted)), MAX_FILTER_BITS)
+    place = seeds.select(F.explode(F.array(*_filter_places(F.col("seed"), size))).alias("place"))
+    one = F.expr("shiftleft(1L, cast(place & 63 as int))")
+    used = place.groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(one).alias("bits"))
+    every = seeds.sparkSession.range(size // 64).join(used, F.col("id") == F.col("word"), "left")
+    words = every.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("w"))
+    return words.select(F.col("w.bits").alias("filter")), size
+
+
 def _longest_stretch(equal: Column, min_match: float) -> Column:
     """The longest stretch in which at least ``min_match`` of the flags are 1.
 
@@ -113,56 +138,55 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float =
     Passages without words, null texts and documents without an id match nothing;
     repeated rows change nothing.
 
-    The seeds are broadcast in blocks of at most ``SEEDS_PER_BLOCK``, one pass over the
-    documents for each, so what a task holds does not depend on the benchmark's size.
+    Only the filter is broadcast. Every later row holds one place where document and passage
+    might agree, with at most some 250 words, whatever the length of either.
     """
     seeds = stored(passage_seeds(benchmark), "passage-seeds")
-    counts = {r["short"]: r["count"] for r in seeds.groupBy("short").count().collect()}
-    blocks = max(1, math.ceil(sum(counts.values()) / SEEDS_PER_BLOCK))
-    masks = MASKS + tuple(mask for mask in SHORT_MASKS if len(mask) in counts)
+    bits, size = seed_filter(seeds)
+    short = {r["short"] for r in seeds.select("short").distinct().collect()}
+    masks = MASKS + tuple(mask for mask in SHORT_MASKS if len(mask) in short)
     tokens = documents.select("doc_id", _tokens(F.col("text")).alias("tokens"))
-    probes = tokens.select("doc_id", _seeds(F.col("tokens"), masks).alias("seeds")).select(
-        "doc_id", F.posexplode_outer("seeds").alias("n", "seed")
+    probes = tokens.join(F.broadcast(stored(bits, "seed-filter"))).select(
+        "doc_id", "tokens", "filter", _seeds(F.col("tokens"), masks).alias("seeds")
+    ).select("doc_id", "tokens", "filter", F.posexplode_outer("seeds").alias("n", "seed"))
+    passes = F.col("seed").isNotNull() & F.col("doc_id").isNotNull()
+    for place in _filter_places(F.col("seed"), size):
+        word = F.get("filter", F.shiftright(place, 6).cast("int"))
+        passes = passes & (F.getbit(word, place.bitwiseAND(F.lit(63)).cast("int")) == 1)
+    at = F.floor(F.col("n") / len(masks)).cast("int")
+    before = F.least(at, F.lit(2 * REACH))
+    near = probes.where(passes).select(
+        "doc_id", "seed", at.alias("at"), before.alias("before"),
+        F.slice("tokens", at - before + 1, 5 * REACH).alias("words"),
     )
-    start = F.floor(F.col("n") / len(masks)) - F.col("lead")
-    hits = None
-    for block in range(blocks):
-        part = seeds.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block)
-        found = probes.join(F.broadcast(part), "seed").select(
-            "doc_id", F.struct("item_id", start.cast("int").alias("start"), "around").alias("hit")
-        )
-        hits = found if hits is None else hits.unionByName(found)
-    located = hits.groupBy("doc_id").agg(F.collect_set("hit").alias("hits"))
-
-    def compare(hit: Column) -> Column:
-        at = lambda k: hit["start"] + k
-        same = lambda word, k: (at(k) >= 0) & F.coalesce(F.get("tokens", at(k)) == word, F.lit(False))
-        equal = F.transform(hit["around"], lambda word, k: same(word, k).cast("int"))
-        needed = F.least(F.size(hit["around"]), F.lit(MIN_STRETCH))
+    hits = near.join(seeds, "seed").select(
+        "doc_id", "item_id", (F.col("at") - F.col("lead")).alias("start"), "around",
+        (F.col("before") - F.col("lead")).alias("offset"), "words", F.xxhash64("around").alias("section"),
+    ).dropDuplicates(["doc_id", "item_id", "start", "section"])
+
+    def compare() -> Column:
+        at = lambda k: F.col("offset") + k
+        same = lambda word, k: (at(k) >= 0) & F.coalesce(F.get("words", at(k)) == word, F.lit(False))
+        equal = F.transform("around", lambda word, k: same(word, k).cast("int"))
+        needed = F.least(F.size("around"), F.lit(MIN_STRETCH))
         least_equal = F.when(needed < MIN_INEXACT, needed).otherwise(min_match * needed - 1e-9)
 
         def verified(flags: Column) -> Column:
             enough = F.size(F.array_remove(flags, 0)) >= least_equal
             return F.when(enough, _longest_stretch(flags, min_match))
 
-        return F.struct(
-            hit["item_id"].alias("item_id"),
-            hit["start"].alias("start"),
-            needed.alias("needed"),
-            let(equal, verified).alias("stretch"),
-        )
+        return F.struct(needed.alias("needed"), let(equal, verified).alias("stretch"))
 
-    compared = tokens.join(located, "doc_id").select("doc_id", F.transform("hits", compare).alias("compared"))
     best = (
-        compared.select("doc_id", F.explode_outer("compared").alias("c"))
-        .where(F.col("c.stretch.length") >= F.col("c.needed"))
-        .groupBy("doc_id", F.col("c.item_id").alias("item_id"))
+        hits.select("doc_id", "item_id", "start", F.inline(F.array(compare())))
+        .where(F.col("stretch.length") >= F.col("needed"))
+        .groupBy("doc_id", "item_id")
         .agg(
             F.max(
                 F.struct(
-                    "c.stretch.length",
-                    "c.stretch.equal",
-                    (F.col("c.stretch.before") - F.col("c.start")).alias("before"),
+                    "stretch.length",
+                    "stretch.equal",
+                    (F.col("stretch.before") - F.col("start")).alias("before"),
                 )
             ).alias("best")
         )
