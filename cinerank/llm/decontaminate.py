@@ -138,8 +138,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float =
     Passages without words, null texts and documents without an id match nothing;
     repeated rows change nothing.
 
-    Only the filter is broadcast. Every later row holds one place where document and passage
-    might agree, with at most some 250 words, whatever the length of either.
+    Only the filter is broadcast. A document gives a row for every 32 of its words among which
+    seeds pass, with the words around these. Later rows hold one place where document and passage
+    might agree, so no row grows with the length of either.
     """
     seeds = stored(passage_seeds(benchmark), "passage-seeds")
     bits, size = seed_filter(seeds)
@@ -154,15 +155,30 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, min_match: float =
         word = F.get("filter", F.shiftright(place, 6).cast("int"))
         passes = passes & (F.getbit(word, place.bitwiseAND(F.lit(63)).cast("int")) == 1)
     at = F.floor(F.col("n") / len(masks)).cast("int")
-    before = F.least(at, F.lit(2 * REACH))
-    near = probes.where(passes).select(
-        "doc_id", "seed", at.alias("at"), before.alias("before"),
-        F.slice("tokens", at - before + 1, 5 * REACH).alias("words"),
+    region = F.shiftright(at, int(math.log2(REACH)))
+    first = F.greatest((region - 2) * REACH, F.lit(0))
+    regions = stored(
+        probes.where(passes)
+        .select(
+            "doc_id", "seed", at.alias("at"), region.alias("region"), first.alias("first"),
+            F.slice("tokens", first + 1, 6 * REACH).alias("words"),
+        )
+        .groupBy("doc_id", "region", "first", F.xxhash64("words").alias("text"))
+        .agg(F.collect_set(F.struct("at", "seed")).alias("found"), F.first("words").alias("words")),
+        "passage-regions",
+    )
+    section = F.xxhash64("around").alias("section")
+    places = (
+        regions.select("doc_id", "region", F.inline("found"))
+        .join(seeds.select("seed", "item_id", "lead", section), "seed")
+        .groupBy("doc_id", "item_id", "section", (F.col("at") - F.col("lead")).alias("start"))
+        .agg(F.min("region").alias("region"))
+    )
+    hits = (
+        places.join(regions.select("doc_id", "region", "first", "words"), ["doc_id", "region"])
+        .join(seeds.select(section, "around").dropDuplicates(["section"]), "section")
+        .withColumn("offset", F.col("start") - F.col("first"))
     )
-    hits = near.join(seeds, "seed").select(
-        "doc_id", "item_id", (F.col("at") - F.col("lead")).alias("start"), "around",
-        (F.col("before") - F.col("lead")).alias("offset"), "words", F.xxhash64("around").alias("section"),
-    ).dropDuplicates(["doc_id", "item_id", "start", "section"])
 
     def compare() -> Column:
         at = lambda k: F.col("offset") + k
