@@ -10,6 +10,7 @@ blocks as the session has cores.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -80,9 +81,13 @@ def fit_and_measure(
     held_out: DataFrame,
     grid: list[AlsSettings],
     parallelism: int = 4,
+    measure: Callable[[ALSModel, DataFrame], DataFrame] | None = None,
 ) -> list[tuple[AlsSettings, float | None, int, ALSModel]]:
     """Fit every setting on ``train`` and measure RMSE on ``held_out``.
 
+    ``measure`` gives ``rmse, n_pairs`` of a model on the held-out rows; the default is
+    :func:`score_pairs_rmse`.
+
     Fits run concurrently from a few driver threads (as Spark ML's tuning does
     with its ``parallelism``), so small fits share the cluster instead of
     queueing; each fit is seeded, so results do not depend on the order.
@@ -90,7 +95,7 @@ def fit_and_measure(
 
     def one(settings: AlsSettings):
         model = fit(spark, train, settings)
-        row = score_pairs_rmse(model, held_out).first()
+        row = (measure or score_pairs_rmse)(model, held_out).first()
         return settings, row["rmse"], row["n_pairs"], model
 
     workers = max(1, min(parallelism, len(grid)))

@@ -14,7 +14,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import als, coverage, evaluate, reasons, recommend, sampling, varied
+from cinerank.operators import als, biases, coverage, evaluate, reasons, recommend, sampling, varied
 from cinerank.operators.als import AlsSettings
 from cinerank.plans.tables import clean, titles
 from cinerank.sinks.workspace import new_run_dir, stored
@@ -181,6 +181,50 @@ def persist_and_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("request_id", "prediction", F.lit(reloaded.rank).alias("rank"))
 
 
+def bias_aware_recommender(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test error of the mean, of the mean with biases, and of both with factors.
+
+    The factors are fitted to what the biases leave of the training ratings, at the rank with
+    the lowest validation error of the whole prediction. Every request is scored with all
+    three parts and stored in ``out_dir``, which must not exist yet; the default is a fresh
+    folder under the shared checkpoint folder.
+    """
+    run = ModelRun(spark, data_dir)
+    found = biases.fit_biases(run.train)
+    rated = als.persisted(biases.with_biases(run.split.select("user_id", "item_id", "rating", "split"), found))
+    measured = als.fit_and_measure(
+        spark,
+        sampling.split_part(rated, "train").withColumn("rating", F.col("rating") - F.col("biased")),
+        sampling.split_part(rated, "validation"),
+        [run.settings.with_rank(rank) for rank in als.DEFAULT_RANKS],
+        measure=lambda model, rows: evaluate.scored_rmse(biases.with_factors(rows, model)),
+    )
+    chosen, _, _, model = measured[choose_best([error for _, error, _, _ in measured])]
+    # Rated ids are positive 32-bit numbers; all others are unknown alike.
+    requests = tables.score_requests(spark, data_dir).select(
+        "request_id", *[F.coalesce(F.col(c).try_cast("int"), F.lit(-1)).alias(c) for c in ("user_id", "item_id")]
+    )
+    scored = biases.with_factors(biases.with_biases(requests, found), model)
+    scored.select("request_id", "prediction").write.parquet(out_dir or new_run_dir(spark, "request_scores"))
+
+    tested = biases.with_factors(sampling.split_part(rated, "test"), model)
+    guesses = {
+        "mean": (None, F.lit(found.mean)),
+        "biases": (None, F.col("biased")),
+        "biases_and_factors": (chosen.rank, F.col("prediction")),
+    }
+    predictors = F.inline(F.array(*[
+        F.struct(F.lit(name).alias("predictor"), F.lit(rank).cast("int").alias("rank"), guess.alias("guess"))
+        for name, (rank, guess) in guesses.items()
+    ]))
+    errors = tested.select("rating", predictors).groupBy("predictor", "rank").agg(
+        *evaluate.rmse_columns(F.col("guess") - F.col("rating"))
+    )
+    result = run.finish(errors, "bias_aware")
+    rated.unpersist()
+    return result
+
+
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ModelRun(spark, data_dir)
     base = run.settings

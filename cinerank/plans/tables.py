@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.operators import approx, coverage, evaluate, merge, profile, resampling, sampling, similarity, stats
+from cinerank.operators import approx, coverage, evaluate, history, merge, profile, resampling, sampling, similarity, stats
 from cinerank.sinks.workspace import new_run_dir, stored
 from cinerank.sources import catalogue, new_ratings, rating_lines, tables
 
@@ -142,6 +142,19 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.split_ratings(clean(spark, data_dir), (6, 2, 2), seed=0)
 
 
+def rating_history_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each rating with what was known of its user and item then, and return the table.
+
+    ``out_dir`` must not exist yet; the default is a fresh folder under the shared
+    checkpoint folder.
+    """
+    valid = rating_lines.valid_lines(tables.rating_lines(spark, data_dir))
+    features = history.rating_history_features(stored(history.first_arrivals(valid), "first_arrivals"))
+    path = out_dir or new_run_dir(spark, "rating_history")
+    features.write.parquet(path)
+    return spark.read.schema(features.schema).parquet(path)
+
+
 # Approximations -----------------------------------------------------------------
 
 
