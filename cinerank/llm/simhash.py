@@ -7,9 +7,10 @@ code decodes any 23 bits to one of 4096 codewords within three errors, so the co
 near a segment are shared by all segments within two errors of it. A key is an intact
 segment with such a codeword: up to six keys for each of the three segments.
 
-Fingerprints that share a key are verified exactly: two differ in at most two bits just
-where some third value lies within one bit of both. At most 65 fingerprints lie around
-such a value, so even the largest group of near copies needs no list of pairs.
+Fingerprints that share a key are compared bit by bit. A key that a large group of near
+copies crowds is split further, by values that lie between two fingerprints: two differ in
+at most two bits just where some value lies within one bit of both. At most 65 fingerprints
+lie around such a value, so even the largest group needs no list of all pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SEED = 42
 MAX_DISTANCE = 2
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 GOLAY_POLYNOMIAL = 0b101011100011
+# Fingerprints of a key that are compared in pairs; keys with more are split.
+CROWDED = 64
 CHUNK = 1 << 16
 
 
@@ -110,11 +113,22 @@ def keys(values: np.ndarray) -> pd.DataFrame:
     return pd.concat(found)
 
 
-def links(distinct: DataFrame) -> DataFrame:
+def links_between(crowd: DataFrame) -> DataFrame:
+    """Edges ``a, b`` from each fingerprint to the smallest around a value next to both."""
+    flips = [F.lit(0)] + [F.lit((1 << b) - (1 << 64 if b == 63 else 0)) for b in range(64)]
+    between = crowd.select(
+        "fingerprint", F.explode(F.array(*[F.col("fingerprint").bitwiseXOR(f) for f in flips])).alias("value")
+    )
+    around = between.groupBy("value").agg(F.collect_set("fingerprint").alias("near")).where(F.size("near") > 1)
+    return around.select(F.explode("near").alias("a"), F.array_min("near").alias("b")).where("a != b")
+
+
+def links(distinct: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Edges ``a, b`` that connect all fingerprints within two bits of each other.
 
-    ``distinct`` has one column ``fingerprint`` without repeats. Not every pair is an
-    edge: each is linked to the smallest one around a value that lies between them.
+    ``distinct`` has one column ``fingerprint`` without repeats. Pairs come from the keys that
+    at most ``crowded`` fingerprints share. Among those of fuller keys not every pair is an
+    edge, but all that are linked stay connected.
     """
     pickle_package_by_value()
 
@@ -123,14 +137,13 @@ def links(distinct: DataFrame) -> DataFrame:
             yield keys(batch["fingerprint"].to_numpy())
 
     index = stored(distinct.mapInPandas(keyed, "key long, fingerprint long"), "golay-keys")
-    shared = index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    candidates = index.join(shared, "key", "left_semi").select("fingerprint").distinct()
-    flips = [F.lit(0)] + [F.lit((1 << b) - (1 << 64 if b == 63 else 0)) for b in range(64)]
-    between = candidates.select(
-        "fingerprint", F.explode(F.array(*[F.col("fingerprint").bitwiseXOR(f) for f in flips])).alias("value")
-    )
-    around = between.groupBy("value").agg(F.collect_set("fingerprint").alias("near")).where(F.size("near") > 1)
-    return around.select(F.explode("near").alias("a"), F.array_min("near").alias("b")).where("a != b").distinct()
+    sizes = index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(index.join(sizes, "key"), "shared-keys")
+    few = shared.where(F.col("n") <= crowded)
+    pairs = few.select("key", F.col("fingerprint").alias("a")).join(few.select("key", F.col("fingerprint").alias("b")), "key")
+    near = pairs.where((F.col("b") < F.col("a")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE))
+    crowd = shared.where(F.col("n") > crowded).select("fingerprint").distinct()
+    return near.select("a", "b").union(links_between(crowd)).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_distance: int = MAX_DISTANCE) -> DataFrame:
