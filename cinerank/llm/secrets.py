@@ -4,7 +4,8 @@ Patterns catch assignments to telling names, access keys and long hexadecimal st
 Beyond them, every long unbroken string is scanned with a sliding window whose character
 counts are updated one step at a time; where the Shannon entropy reaches what is usual
 for random characters of its class, the string is reported. An allow-list takes out known
-placeholders, but not what stands beside them, and strings of plain words.
+placeholders and the words and short numbers of paths and identifiers, but not what stands
+beside them.
 """
 
 from __future__ import annotations
@@ -40,8 +41,14 @@ CLASSES = (
     (re.compile(r"(?=.*[0-9])(?=.*[A-Za-z]).+"), 3.7),
     (re.compile(r"(?=.*[a-z].*[A-Z].*[a-z].*[A-Z]).+"), 4.0),
 )
-PLACEHOLDER = re.compile(r"example|placeholder|changeme|0123456789|abcdefghij", re.I)
-PLAIN_WORDS = re.compile(r"[-_/=+]*[A-Z]?[a-z]+([-_/][A-Z]?[a-z]+)*[-_/=+]*")
+UUID = "(?<![0-9a-f])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-f])"
+PLACEHOLDER = re.compile(f"example|placeholder|changeme|0123456789|abcdefghij|{UUID}", re.I)
+SEGMENT = re.compile(r"[A-Za-z0-9]+")
+# What paths and identifiers are made of: words, perhaps joined by capitals, capitals, numbers
+# up to the length of a date, and short mixtures such as log4j2. Shorter ones tell nothing.
+ORDINARY = re.compile(
+    r"(?=.{4})(?:[a-z]*(?:[A-Z][a-z]{2,})*[0-9]{0,4}|[A-Z]+[0-9]{0,4}|[0-9]{1,8}|[A-Za-z]{0,4}[0-9]{1,4}[a-z]{0,2}[0-9]?)"
+)
 
 SCHEMA = "n_assign long, n_access long, n_hex long, n_entropy long, base_sha256 string, spans string"
 
@@ -67,10 +74,22 @@ def random_span(string: str, least: float, window: int = WINDOW) -> tuple[int, i
 
 
 def unlisted_parts(string: str) -> list[tuple[int, str]]:
-    """``(start, part)`` of what the allow-list leaves of a string."""
-    cuts = [0, *(place for m in PLACEHOLDER.finditer(string) for place in m.span()), len(string)]
-    parts = [(start, string[start:end]) for start, end in zip(cuts[::2], cuts[1::2])]
-    return [(start, part) for start, part in parts if len(part) >= WINDOW and not PLAIN_WORDS.fullmatch(part)]
+    """``(start, part)`` of what the allow-list leaves of a string.
+
+    It takes out placeholders and, between separators, ordinary segments. The latter must make
+    up a third of the string, as a random one can hold a short segment that looks ordinary.
+    What stays between two of these is one part.
+    """
+    listed = [m.span() for m in PLACEHOLDER.finditer(string)]
+    ordinary = [m.span() for m in SEGMENT.finditer(string) if ORDINARY.fullmatch(m[0])]
+    if 3 * sum(last - first for first, last in ordinary) >= len(string):
+        listed += ordinary
+    parts, start = [], 0
+    for first, last in [*sorted(listed), (len(string), len(string))]:
+        if first - start >= WINDOW:
+            parts.append((start, string[start:first]))
+        start = max(start, last)
+    return parts
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
