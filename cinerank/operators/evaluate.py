@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.columns import usable_prediction
-from cinerank.operators.stats import item_stats
 
 KEYS = ["user_id", "item_id"]
 ITEM_SUPPORT_BANDS = ((10, "1-10"), (50, "11-50"), (200, "51-200"), (500, "201-500"))
@@ -129,12 +128,14 @@ def per_user_error(scores: DataFrame, actual: DataFrame) -> DataFrame:
     )
 
 
-def error_by_item_support(
-    scores: DataFrame, actual: DataFrame, ratings: DataFrame
-) -> DataFrame:
-    """Stored models' error per band of the item's clean rating count."""
+def error_by_item_support(scores: DataFrame, actual: DataFrame) -> DataFrame:
+    """Stored models' error per band of the item's clean rating count.
+
+    ``actual`` are current ratings with ``n_versions``, the clean ratings behind each pair.
+    They are read twice, so store them first.
+    """
     joined = stored_scores_vs_actual(scores, actual).where(F.col("rating").isNotNull())
-    support = item_stats(ratings).select("item_id", "n_ratings")
+    support = actual.groupBy("item_id").agg(F.sum("n_versions").alias("n_ratings"))
     banded = joined.join(support, "item_id", "left").withColumn(
         "support_band", band(F.col("n_ratings"), ITEM_SUPPORT_BANDS, ">500")
     )

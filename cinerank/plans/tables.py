@@ -265,6 +265,5 @@ def per_user_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.error_by_item_support(
-        tables.model_scores(spark, data_dir), current(spark, data_dir), clean(spark, data_dir)
+        tables.model_scores(spark, data_dir), stored(current(spark, data_dir), "current_ratings")
     )
-

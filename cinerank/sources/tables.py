@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.sources.catalogue import parse_titles
@@ -56,17 +56,20 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_text_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Raw ``::`` rating text files (plain or gzipped) as a ``value`` column.
+    """Raw ``::`` rating text files (plain or gzipped), in the form of ``rating_lines``.
 
-    The file name stands in for ``source`` so that the same validation applies to
-    text deliveries; ``line_no`` is not known for text input and is left NULL.
+    ``source`` is the file's path and ``arrived_at`` its modification time. Jobs that use
+    ``line_no`` sort each file's lines in one task; for all others Spark drops that step.
     """
-    return spark.read.text(path).select(
-        F.input_file_name().alias("source"),
-        F.lit(None).cast("int").alias("line_no"),
+    lines = spark.read.text(path).select(
         "value",
-        F.current_timestamp().alias("arrived_at"),
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
     )
+    in_file = Window.partitionBy("source").orderBy("_block", "_row")
+    return lines.select("source", F.row_number().over(in_file).alias("line_no"), "value", "arrived_at")
 
 
 def read_text_catalogue(spark: SparkSession, path: str) -> DataFrame:

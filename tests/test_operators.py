@@ -294,6 +294,29 @@ def test_text_files_round_trip(spark, small_dir, tmp_path):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, titles.collect()))
 
 
+def test_text_deliveries_have_line_numbers_and_arrivals(spark, tmp_path):
+    import os
+
+    from cinerank.sources import rating_lines
+    from cinerank.sources import tables as sources
+
+    lines = [f"{i}::7::4::1546302758" for i in range(1, 3001)] + ["broken"]
+    for name, day in (("a.dat", 1_600_000_000), ("b.dat", 1_700_000_000)):
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        os.utime(tmp_path / name, (day, day))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        read = sources.read_text_ratings(spark, str(tmp_path))
+        rows = read.selectExpr("source", "line_no", "value", "unix_seconds(arrived_at) at").collect()
+        report = rating_lines.file_report(read).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 2 * len(lines)
+    assert all(lines[r["line_no"] - 1] == r["value"] for r in rows)
+    assert {(r["source"][-5:], r["at"]) for r in rows} == {("a.dat", 1_600_000_000), ("b.dat", 1_700_000_000)}
+    assert [(r["n_lines"], r["n_rejected"], r["n_redelivered"]) for r in report] == [(3001, 1, 0)] * 2
+
+
 def test_rank_choice_ties_and_gaps():
     from cinerank.plans.models import choose_best
 
