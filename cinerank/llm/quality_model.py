@@ -5,12 +5,17 @@ is a mixture of both kinds, and with the share of good text (the class prior) th
 classifier's risk on negatives follows from the other two. The estimate is kept from
 going below zero, where it would reward overfitting (non-negative PU learning). The prior
 itself is estimated from how both sets score.
+
+A text is described by a few shares, such as symbols per word, and by which words and
+which groups of three letters it uses, hashed into a fixed number of cells.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,20 +28,22 @@ from cinerank.sinks.workspace import pickle_package_by_value
 
 MAX_EXAMPLES = 20_000
 KEEP_SCORE = 0.7
-STEPS = 1500
+STEPS = 600
 PENALTY = 1e-4
 
 _SYMBOLS = re.compile(r"[#*$%&|<>{}\\^~=]")
 _SHOUTS = re.compile(r"[!?]{2,}")
 _DIGITS = re.compile(r"[0-9]")
-FEATURES = ("symbols", "shouts", "capitals", "repeats", "digits", "duplicate lines", "few words")
+SHARES = ("symbols", "shouts", "capitals", "repeats", "digits", "duplicate lines")
+CELLS = 128
+# So many words, and half as many lines, are added to every text's own: one odd word says little in a short text.
+CALM_WORDS = 4
 
 
-def features(text: str | None) -> list[float]:
-    """Shares from 0 to 1 that describe a whole text, in the order of ``FEATURES``."""
-    text = text or ""
+def shares(text: str) -> list[float]:
+    """Shares from 0 to 1 that describe a whole text, in the order of ``SHARES``."""
     tokens = text.split()
-    n = max(1, len(tokens))
+    n = len(tokens) + CALM_WORDS
     lines = [line for line in text.split("\n") if line.strip()]
     return [
         min(1.0, len(_SYMBOLS.findall(text)) / n),
@@ -44,56 +51,99 @@ def features(text: str | None) -> list[float]:
         sum(map(str.isupper, tokens)) / n,
         sum(a == b for a, b in zip(tokens, tokens[1:])) / n,
         min(1.0, len(_DIGITS.findall(text)) / (5 * n)),
-        (len(lines) - len(set(lines))) / max(1, len(lines)),
-        1 / (1 + len(tokens)),
+        (len(lines) - len(set(lines))) / (len(lines) + CALM_WORDS / 2),
     ]
 
 
+def _spread(counts: np.ndarray) -> np.ndarray:
+    """Roots of the cells' shares: a vector of length one, or zero without counts."""
+    return np.sqrt(counts / max(1, counts.sum()))
+
+
+def word_cells(text: str) -> np.ndarray:
+    """How often a text's words fall into each cell, whatever their case."""
+    words = Counter(text.lower().split())
+    cells = [zlib.crc32(word.encode("utf-8", "surrogatepass")) % CELLS for word in words]
+    return _spread(np.bincount(np.array(cells, dtype=int), weights=list(words.values()), minlength=CELLS))
+
+
+def letter_cells(text: str) -> np.ndarray:
+    """The same for every three neighbouring bytes of the text."""
+    raw = np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), dtype=np.uint8).astype(np.uint32)
+    groups = raw[:-2] << np.uint32(16) | raw[1:-1] << np.uint32(8) | raw[2:]
+    # Multiplicative hashing: the upper bits of the product name the cell.
+    cells = (groups * np.uint32(0x9E3779B1) >> np.uint32(16)) % np.uint32(CELLS)
+    return _spread(np.bincount(cells, minlength=CELLS))
+
+
+def features(text: str | None) -> np.ndarray:
+    """The shares of a text, then its word cells and letter cells."""
+    text = text or ""
+    return np.concatenate([shares(text), word_cells(text), letter_cells(text)]).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     weights: tuple[float, ...]
     bias: float
     prior: float
 
-    def score(self, values: Column) -> Column:
-        """The probability, from 0 to 1, that a text with these features is good."""
-        total = F.lit(self.bias)
-        for i, weight in enumerate(self.weights):
-            total = total + values[i] * weight
-        return 1 / (1 + F.exp(-total))
+    def score(self, text: Column) -> Column:
+        """The probability, from 0 to 1, that a text is good."""
+        pickle_package_by_value()
+        weights, bias = np.array(self.weights), self.bias
+
+        @F.pandas_udf("double")
+        def of(texts: pd.Series) -> pd.Series:
+            totals = np.array([features(t) @ weights for t in texts], dtype=float) + bias
+            return pd.Series(_sigmoid(totals))
+
+        return of(text)
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
 
 def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityModel:
-    """Minimise the non-negative unbiased risk of a linear model with logistic loss."""
-    both = np.concatenate([positives, unlabelled])
-    scale = both.std(axis=0) + 1e-3
-    p, u = (np.column_stack([x / scale, np.ones(len(x))]) for x in (positives, unlabelled))
-    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -50, 50)))
+    """Minimise the non-negative unbiased risk of a linear model with logistic loss.
+
+    Weights of hashed cells are held back more, the fewer positives there are.
+    """
+    n_shares = len(SHARES)
+    scale = np.ones(positives.shape[1], dtype=np.float32)
+    scale[:n_shares] = np.concatenate([positives[:, :n_shares], unlabelled[:, :n_shares]]).std(axis=0) + 1e-3
+    penalty = np.full(len(scale) + 1, PENALTY)
+    penalty[n_shares:-1] = max(PENALTY, 1 / len(positives))
+    p, u = (np.column_stack([x / scale, np.ones(len(x), dtype=np.float32)]) for x in (positives, unlabelled))
+    average = p.mean(axis=0)
     softplus = lambda z: np.logaddexp(0, z)
     w, mean, square = np.zeros(p.shape[1]), 0.0, 0.0
     for step in range(1, STEPS + 1):
-        zp, zu = p @ w, u @ w
+        zp, zu = p @ w.astype(np.float32), u @ w.astype(np.float32)
         negative_risk = softplus(zu).mean() - prior * softplus(zp).mean()
-        on_negatives = u.T @ sigmoid(zu) / len(u) - prior * (p.T @ sigmoid(zp)) / len(p)
-        on_positives = -prior * (p.T @ sigmoid(-zp)) / len(p)
-        # Below zero the estimate overfits: step back up on it alone.
-        gradient = on_positives + on_negatives if negative_risk >= 0 else -on_negatives
-        gradient = gradient + PENALTY * w
+        gradient = _sigmoid(zu) @ u / len(u)
+        if negative_risk >= 0:
+            # On positives the slopes of both losses add up to one.
+            gradient = gradient - prior * average
+        else:
+            # Below zero the estimate overfits: step back up on it alone.
+            gradient = prior * (_sigmoid(zp) @ p) / len(p) - gradient
+        gradient = gradient + penalty * w
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
         w = w - 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return QualityModel(tuple(float(x) for x in w[:-1] / scale), float(w[-1]), prior)
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of good text among the unlabelled.
+def _highest_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The largest share of good text among the unlabelled that their scores allow.
 
     Above any score lie at least the prior times as many of the unlabelled as of the
     positives, in shares of each set. The score where this bound is lowest, with an
-    allowance for chance in small samples, holds the fewest negatives and gives the prior.
+    allowance for chance in small samples, holds the fewest negatives.
     """
-    weights = fit(positives, unlabelled, 0.5).weights
-    p, u = np.sort(positives @ weights), np.sort(unlabelled @ weights)
+    p, u = np.sort(positives), np.sort(unlabelled)
     above_p = 1 - np.searchsorted(p, p) / len(p)
     above_u = 1 - np.searchsorted(u, p) / len(u)
     chance = math.sqrt(math.log(40) / 2) * (len(p) ** -0.5 + len(u) ** -0.5)
@@ -101,11 +151,29 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     return float(min(1.0, above_u[best] / above_p[best]))
 
 
+def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good text among the unlabelled: the lower of two bounds.
+
+    One comes from the shares alone. The other uses all features; as these can tell apart
+    texts they were fitted on, each half of the examples is scored by a fit on the other.
+    """
+    few = slice(0, len(SHARES))
+    weights = fit(positives[:, few], unlabelled[:, few], 0.5).weights
+    by_shares = _highest_prior(positives[:, few] @ weights, unlabelled[:, few] @ weights)
+    if len(positives) < 2 or len(unlabelled) < 2:
+        return by_shares
+    halves = []
+    for k in (0, 1):
+        weights = fit(positives[k::2], unlabelled[k::2], 0.5).weights
+        halves.append(_highest_prior(positives[1 - k :: 2] @ weights, unlabelled[1 - k :: 2] @ weights))
+    return min(by_shares, sum(halves) / 2)
+
+
 def features_of(text: Column) -> Column:
     """The features of each text as an array."""
     pickle_package_by_value()
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<float>")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in texts])
 
@@ -154,7 +222,7 @@ def train(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
     )
     good, drawn = examples["good"].to_numpy(dtype=bool), examples["drawn"].to_numpy(dtype=bool)
     if not good.any() or not drawn.any():
-        return QualityModel((0.0,) * len(FEATURES), 0.0, 0.0)
+        return QualityModel((0.0,) * (len(SHARES) + 2 * CELLS), 0.0, 0.0)
     values = np.stack(examples["features"].to_list())
     return fit(values[good], values[drawn], estimate_prior(values[good], values[drawn]))
 
@@ -162,7 +230,7 @@ def train(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
 def keep_good(documents: DataFrame, labels: DataFrame, keep_score: float = KEEP_SCORE) -> DataFrame:
     """The documents, with all their columns, that score at least ``keep_score``."""
     model = train(documents, labels)
-    return documents.where(model.score(features_of(F.col("text"))) >= keep_score)
+    return documents.where(model.score(F.col("text")) >= keep_score)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +240,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = train(documents, read_table(spark, data_dir, "labels"))
-    described = documents.select("doc_id", features_of(F.col("text")).alias("features"))
-    return described.select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("features")).alias("score")
+    return documents.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score")
     ).withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
