@@ -110,25 +110,27 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityM
 
     Weights of hashed cells are held back more, the fewer positives there are.
     """
-    n_shares = len(SHARES)
-    scale = np.ones(positives.shape[1], dtype=np.float32)
-    scale[:n_shares] = np.concatenate([positives[:, :n_shares], unlabelled[:, :n_shares]]).std(axis=0) + 1e-3
+    p, u, n_shares = positives, unlabelled, len(SHARES)
+    scale = np.ones(p.shape[1])
+    scale[:n_shares] = np.concatenate([p[:, :n_shares], u[:, :n_shares]]).std(axis=0) + 1e-3
     penalty = np.full(len(scale) + 1, PENALTY)
-    penalty[n_shares:-1] = max(PENALTY, 1 / len(positives))
-    p, u = (np.column_stack([x / scale, np.ones(len(x), dtype=np.float32)]) for x in (positives, unlabelled))
-    average = p.mean(axis=0)
+    penalty[n_shares:-1] = max(PENALTY, 1 / len(p))
+    # Weights are fitted for features divided by their scale; the last one is the bias.
+    logits = lambda x, w: x @ (w[:-1] / scale).astype(np.float32) + w[-1]
+    weighted_mean = lambda x, by: np.append((by.astype(np.float32) @ x) / scale, by.sum()) / len(x)
     softplus = lambda z: np.logaddexp(0, z)
-    w, mean, square = np.zeros(p.shape[1]), 0.0, 0.0
+    average = weighted_mean(p, np.ones(len(p)))
+    w, mean, square = np.zeros(len(penalty)), 0.0, 0.0
     for step in range(1, STEPS + 1):
-        zp, zu = p @ w.astype(np.float32), u @ w.astype(np.float32)
+        zp, zu = logits(p, w), logits(u, w)
         negative_risk = softplus(zu).mean() - prior * softplus(zp).mean()
-        gradient = _sigmoid(zu) @ u / len(u)
+        gradient = weighted_mean(u, _sigmoid(zu))
         if negative_risk >= 0:
             # On positives the slopes of both losses add up to one.
             gradient = gradient - prior * average
         else:
             # Below zero the estimate overfits: step back up on it alone.
-            gradient = prior * (_sigmoid(zp) @ p) / len(p) - gradient
+            gradient = prior * weighted_mean(p, _sigmoid(zp)) - gradient
         gradient = gradient + penalty * w
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
@@ -170,12 +172,12 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def features_of(text: Column) -> Column:
-    """The features of each text as an array."""
+    """The features of each text, packed as two-byte numbers to keep training examples small."""
     pickle_package_by_value()
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t) for t in texts])
+        return pd.Series([features(t).astype("<f2").tobytes() for t in texts], dtype=object)
 
     return of(text)
 
@@ -223,8 +225,9 @@ def train(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMP
     good, drawn = examples["good"].to_numpy(dtype=bool), examples["drawn"].to_numpy(dtype=bool)
     if not good.any() or not drawn.any():
         return QualityModel((0.0,) * (len(SHARES) + 2 * CELLS), 0.0, 0.0)
-    values = np.stack(examples["features"].to_list())
-    return fit(values[good], values[drawn], estimate_prior(values[good], values[drawn]))
+    packed = np.frombuffer(b"".join(examples.pop("features")), dtype="<f2").reshape(len(examples), -1)
+    positives, unlabelled = packed[good].astype(np.float32), packed[drawn].astype(np.float32)
+    return fit(positives, unlabelled, estimate_prior(positives, unlabelled))
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, keep_score: float = KEEP_SCORE) -> DataFrame:
