@@ -207,3 +207,11 @@ def test_varied_picks_match_a_plain_greedy_choice(spark):
             mine.append((best, round(alike(best), 9)))
             left.remove(best)
         assert found[user] == mine
+
+
+def test_a_fitted_model_is_read_from_the_shared_folder(spark):
+    """What a fit shuffled and cached can go, as the model no longer depends on it."""
+    ratings = spark.createDataFrame([(1, 1, 4.0), (1, 2, 3.0), (2, 1, 5.0)], "user_id int, item_id int, rating double")
+    model = als.fit(spark, ratings, AlsSettings(rank=2, num_blocks=1))
+    assert model.userFactors.inputFiles() and model.itemFactors.inputFiles()
+    assert als.score(model, ratings).count() == 3
