@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cinerank.operators import merge
 from cinerank.plans import incremental
 from cinerank.sinks.store import Store
 from cinerank.sinks.workspace import new_run_dir
@@ -130,3 +131,13 @@ def test_error_ranges_match_a_plain_bootstrap(spark):
         assert abs(found[m]["best_share"] - share) < 0.05
         assert found[m][3:] == again[m][3:]
     assert tuple(found["none"]) == ("none", 0, None, None, None, None)
+
+
+def test_a_rating_version_of_several_batches_counts_once(spark):
+    versions = spark.sql(
+        "select 1 user_id, 2 item_id, 4.0D rating, timestamp '2020-01-01' rated_at, "
+        "struct(timestamp '2020-01-02' arrived_at, 'a' source, 1 line_no) last_line"
+    )
+    undated = versions.withColumn("rated_at", F.lit(None).cast("timestamp")).withColumn("rating", F.lit(5.0))
+    found = merge.latest_of_versions(versions.unionByName(versions).unionByName(undated).unionByName(undated)).first()
+    assert (found["rating"], found["n_versions"]) == (4.0, 2)
