@@ -34,15 +34,15 @@ def unrated_catalogue_items(ratings: DataFrame, titles: DataFrame) -> DataFrame:
 def unscorable_requests(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """Requests whose user or item has no clean rating, with which side is unknown.
 
-    The ratings' ids are first narrowed by a semi join to the ids requested, so
-    only those reach the distinct and the join back, however many users rate.
+    Ratings may repeat. Only their ids are read: each task that reads ratings passes on
+    every id once, and only the ids requested reach the join back.
     """
 
     def known(col: str, flag: str) -> DataFrame:
         asked = requests.select(F.col(col).alias("_asked")).distinct()
-        ids = ratings.select(F.col(col).cast("bigint").alias(col))
+        ids = ratings.select(F.col(col).cast("bigint").alias(col)).distinct()
         hit = ids.join(asked, ids[col] == asked["_asked"], "left_semi")
-        return hit.distinct().withColumn(flag, F.lit(True))
+        return hit.withColumn(flag, F.lit(True))
 
     users = known("user_id", "known_user")
     items = known("item_id", "known_item")

@@ -345,3 +345,10 @@ def test_shrunk_means_without_differences(spark):
     single = spark.createDataFrame([(1, 2.0), (2, 4.0)], "item_id int, rating double")
     assert {r["shrunk_avg"] for r in shrunk_means(single).collect()} == {3.0}
     assert shrunk_means(single.limit(0)).count() == 0
+
+
+def test_unscorable_requests_pass_on_ids_alone(spark, small_dir):
+    """Whole ratings are never dealt out to find which users and items have one."""
+    plan = tables.unscorable_requests(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert dealt and not any("rating" in line or "rated_at" in line for line in dealt)
