@@ -83,3 +83,16 @@ def test_no_ratings(table):
     none = table.where(F.lit(False))
     assert similarity.similar_items(similarity.deviations(none), none).count() == 0
     assert similarity.lookalike_raters(similarity.rated_lists(none)).count() == 0
+
+
+def test_equal_lists_are_compared_to_others_once(spark, monkeypatch):
+    people = {user: {item: 4.0 for item in range(1, 7)} for user in (3, 5, 8)} | {4: {item: 4.0 for item in range(2, 8)}}
+    rows = [(user, item, rating) for user, rated in people.items() for item, rating in rated.items()]
+    compare, compared = similarity._compared, []
+    monkeypatch.setattr(similarity, "_compared", lambda lists, *rest: compared.append(lists.count()) or compare(lists, *rest))
+    found = similarity.lookalike_raters(similarity.rated_lists(spark.createDataFrame(rows, "user_id int, item_id int, rating double")))
+    assert {(r["user_a"], r["user_b"]): (r["n_common"], r["n_equal"], round(r["overlap"], 3)) for r in found.collect()} == {
+        (3, 5): (6, 6, 1.0), (3, 8): (6, 6, 1.0), (5, 8): (6, 6, 1.0),
+        (3, 4): (5, 5, 0.714), (4, 5): (5, 5, 0.714), (4, 8): (5, 5, 0.714),
+    }
+    assert compared == [2]
