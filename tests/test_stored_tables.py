@@ -12,6 +12,8 @@ from cinerank.plans import incremental
 from cinerank.sinks.store import Store
 from cinerank.sinks.workspace import new_run_dir
 from cinerank.streaming.sittings import read_newcomer_sittings, run_newcomer_sittings, sittings
+from cinerank.sources.rating_lines import valid_lines
+from cinerank.streaming import state as ingest
 from cinerank.streaming.state import RatingsState
 
 LINES = "source string, line_no int, value string, arrived_at timestamp"
@@ -56,6 +58,17 @@ def test_compaction_keeps_every_rating_once(spark):
     assert incremental.compact_ratings(store) and ratings(store) == held
 
 
+@pytest.mark.parametrize("slice_rows", [1, 2_000_000])
+def test_new_ratings_meet_the_stored_ones_in_one_shuffle(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(ingest, "MONTH_SLICE_ROWS", slice_rows)
+    state = RatingsState(spark, new_run_dir(spark, "test"), tables=("files",))
+    assert state.apply(spark.createDataFrame(FILES[0], LINES), 1)
+    lines = valid_lines(spark.createDataFrame(FILES[1] + FILES[2], LINES))
+    new = state._first_seen(lines.withColumn("rated_key", F.coalesce(F.unix_micros("rated_at"), F.lit(-1))), [1])
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert [(r["user_id"], r["item_id"], r["first_source"], r["rated_at"].month) for r in new.collect()] == [(1, 11, "b", 1)]
+
+
 def test_state_is_the_same_after_merging_parts(spark):
     kept = ("quarantine", "item_stats", "current", "files", "recency")
     states = [RatingsState(spark, new_run_dir(spark, "test"), kept) for _ in range(2)]
