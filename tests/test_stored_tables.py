@@ -154,3 +154,17 @@ def test_a_rating_version_of_several_batches_counts_once(spark):
     undated = versions.withColumn("rated_at", F.lit(None).cast("timestamp")).withColumn("rating", F.lit(5.0))
     found = merge.latest_of_versions(versions.unionByName(versions).unionByName(undated).unionByName(undated)).first()
     assert (found["rating"], found["n_versions"]) == (4.0, 2)
+
+
+def test_stored_versions_are_shuffled_by_month_then_as_they_are(spark):
+    versions = merge.rating_versions(valid_lines(spark.createDataFrame(FILES[0] + FILES[1] + FILES[2], LINES)))
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "hashpartitioning(month" in plan
+    last = {(r["user_id"], r["item_id"]): r["last_line"]["source"] for r in versions.collect()}
+    assert last == {(1, 10): "b", (1, 11): "b", (2, 10): "c", (3, 10): "c"}
+
+    store = Store(spark, new_run_dir(spark, "test"))
+    assert incremental.merge_lines(store, spark.createDataFrame(FILES[0], LINES))
+    plan = incremental.stored_ratings(store)._jdf.queryExecution().executedPlan().toString()
+    # Nothing is grouped below the only shuffle.
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
