@@ -209,6 +209,22 @@ def test_varied_picks_match_a_plain_greedy_choice(spark):
         assert found[user] == mine
 
 
+def test_only_items_within_reach_are_kept_for_varied_picks(spark):
+    """Two hundred kinds of items, of which few can still overtake a person's two best."""
+    items = spark.range(200).selectExpr("cast(id as int) id", "array(id / 10D) features", "id kind")
+    people = spark.createDataFrame([(1, [1.0]), (2, [0.1])], "id int, features array<double>")
+    seen = spark.createDataFrame([(1, 199)], "user_id int, item_id int")
+    found = recommend.best_of_blocks(people, items, seen, k=2, slack=1.05).groupBy("user_id").count().collect()
+    assert dict(map(tuple, found)) == {1: 12, 2: 107}
+
+
+def test_people_meet_a_large_catalogue_once(spark):
+    items = spark.range(50_000).selectExpr("cast(id as int) id", "array(cast(id as double)) features")
+    people = spark.createDataFrame([(1, [1.0]), (2, [-1.0])], "id int, features array<double>")
+    seen = spark.createDataFrame([], "user_id int, item_id int")
+    assert recommend.best_of_blocks(people, items, seen, k=3).count() == 6
+
+
 def test_a_fitted_model_is_read_from_the_shared_folder(spark):
     """What a fit shuffled and cached can go, as the model no longer depends on it."""
     ratings = spark.createDataFrame([(1, 1, 4.0), (1, 2, 3.0), (2, 1, 5.0)], "user_id int, item_id int, rating double")
