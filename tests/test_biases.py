@@ -6,9 +6,11 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.operators import biases, history
 from cinerank.plans import models
+from cinerank.sources import rating_lines
 from cinerank.sources import tables as sources
 
 
@@ -68,3 +70,15 @@ def test_past_ends_strictly_before_the_rating(spark):
         (1, 9): (1, 4.0, 0, None),
         (3, 7): (0, None, 2, 2.5),
     }
+
+
+def test_a_busy_item_has_the_same_past_day_by_day(spark, small_dir):
+    known = history.first_arrivals(rating_lines.valid_lines(sources.rating_lines(spark, small_dir)))
+    whole, by_day = [sorted(history.rating_history_features(known, n).collect()) for n in (10**9, 20)]
+    assert whole == by_day and max(r["item_n_ratings"] for r in whole) > 20
+
+
+def test_ratings_are_shuffled_once_to_find_the_past_of_users(spark, small_dir):
+    known = history.first_arrivals(rating_lines.valid_lines(sources.rating_lines(spark, small_dir)))
+    past = history._with_past(known, ["user_id"], "user", F.lit(True), F.lit(True))
+    assert past._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
