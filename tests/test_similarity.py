@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinerank.operators import similarity
+from cinerank.plans import tables
 
 DDL = "user_id int, item_id int, rating double"
 
@@ -96,3 +97,9 @@ def test_equal_lists_are_compared_to_others_once(spark, monkeypatch):
         (3, 4): (5, 5, 0.714), (4, 5): (5, 5, 0.714), (4, 8): (5, 5, 0.714),
     }
     assert compared == [2]
+
+
+def test_similar_items_join_small_tables_without_shuffling_pairs(spark, small_dir):
+    plan = tables.similar_items(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # Only the blocks of people with very long lists meet in a sorted join.
+    assert plan.count("SortMergeJoin") <= 1 and plan.count("BroadcastHashJoin") >= 4
