@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from cinerank.operators import als, recommend
 from cinerank.operators.als import AlsSettings
 from cinerank.plans import models, tables
+from cinerank.sinks.workspace import shared_root
 from cinerank.sources import tables as sources
 
 
@@ -231,3 +234,37 @@ def test_a_fitted_model_is_read_from_the_shared_folder(spark):
     model = als.fit(spark, ratings, AlsSettings(rank=2, num_blocks=1))
     assert model.userFactors.inputFiles() and model.itemFactors.inputFiles()
     assert als.score(model, ratings).count() == 3
+
+
+def _run_folders(spark, job):
+    return set(Path(shared_root(spark), "runs").glob(f"{job}-*"))
+
+
+def test_a_model_is_stored_only_where_it_is_wanted(spark, tmp_path):
+    before = _run_folders(spark, "model")
+    ratings = spark.createDataFrame([(1, 1, 4.0), (2, 1, 5.0)], "user_id int, item_id int, rating double")
+    als.fit(spark, ratings, AlsSettings(rank=2, num_blocks=1), str(tmp_path / "mine"))
+    assert ALSModel.load(str(tmp_path / "mine")).rank == 2
+    assert _run_folders(spark, "model") == before
+
+
+def test_only_models_with_a_fresh_folder_can_be_removed(spark, tmp_path):
+    ratings = spark.createDataFrame([(1, 1, 4.0), (2, 1, 5.0)], "user_id int, item_id int, rating double")
+    model = als.fit(spark, ratings, AlsSettings(rank=2, num_blocks=1), str(tmp_path / "mine"))
+    with pytest.raises(KeyError):
+        als.remove(model)
+    assert (tmp_path / "mine").exists()
+
+
+def test_large_fits_run_one_after_another(spark):
+    running, most = [], []
+
+    def one(n):
+        running.append(n)
+        most.append(len(running))
+        time.sleep(0.05)
+        running.remove(n)
+        return n
+
+    assert als.for_each_fit(spark, als.LARGE_FIT_ROWS, one, [3, 1, 2]) == [3, 1, 2]
+    assert max(most) == 1
