@@ -268,3 +268,12 @@ def test_large_fits_run_one_after_another(spark):
 
     assert als.for_each_fit(spark, als.LARGE_FIT_ROWS, one, [3, 1, 2]) == [3, 1, 2]
     assert max(most) == 1
+
+
+def test_only_the_chosen_model_stays(spark, small_dir):
+    before = _run_folders(spark, "model")
+    run = models.ModelRun(spark, small_dir)
+    _, model = run.best()
+    assert len(_run_folders(spark, "model") - before) == 1
+    assert als.score_pairs_rmse(model, run.test).first()["n_pairs"] > 0
+    run.release()
