@@ -277,3 +277,9 @@ def test_only_the_chosen_model_stays(spark, small_dir):
     assert len(_run_folders(spark, "model") - before) == 1
     assert als.score_pairs_rmse(model, run.test).first()["n_pairs"] > 0
     run.release()
+
+
+def test_measured_models_do_not_stay(spark, small_dir):
+    before = _run_folders(spark, "model")
+    assert models.als_iteration_curve(spark, small_dir, max_sweeps=2).count() == 2
+    assert _run_folders(spark, "model") == before
