@@ -283,3 +283,17 @@ def test_measured_models_do_not_stay(spark, small_dir):
     before = _run_folders(spark, "model")
     assert models.als_iteration_curve(spark, small_dir, max_sweeps=2).count() == 2
     assert _run_folders(spark, "model") == before
+
+
+def test_picks_of_one_block_are_final_and_bring_their_titles(spark):
+    """Twenty-five runs of equal scores: the lower ids win, without ranking the picks again."""
+    items = spark.range(2_500).selectExpr(
+        "cast(id as int) id", "array(cast(id div 100 as double)) features", "array(concat('t', id)) titles"
+    )
+    people = spark.createDataFrame([(1, [1.0]), (2, [-1.0])], "id int, features array<double>")
+    seen = spark.createDataFrame([(1, 2_400), (1, 2_402)], "user_id int, item_id int")
+    picks = recommend.top_k_unseen(people, items, seen, k=3)
+    found = {(r["user_id"], r["position"]): (r["item_id"], r["titles"]) for r in picks.collect()}
+    want = {1: [2_401, 2_403, 2_404], 2: [0, 1, 2]}
+    assert found == {(u, n): (i, [f"t{i}"]) for u, ids in want.items() for n, i in enumerate(ids, 1)}
+    assert "Window" not in picks._jdf.queryExecution().toString()
