@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from cinerank.operators.lists import list_quality
 from cinerank.plans import assessment, models, tables
+from cinerank.sinks.workspace import shared_root
 from cinerank.sources import tables as sources
 
 
@@ -64,6 +66,7 @@ def test_most_rated_lists_by_hand(spark, mid_dir):
         hits, recall = hits + bool(places), recall + len(places) / len(wanted)
         mrr += 1 / places[0] if places else 0
     found = {r["ranker"]: r for r in assessment.recommendation_list_quality(spark, mid_dir).collect()}
+    assert not list(Path(shared_root(spark), "runs").glob("lists-*"))
     assert set(found) == {"model", "best_rated", "most_rated"}
     assert {r["n_users"] for r in found.values()} == {len(people)}
     row = found["most_rated"]
