@@ -168,3 +168,19 @@ def test_stored_versions_are_shuffled_by_month_then_as_they_are(spark):
     plan = incremental.stored_ratings(store)._jdf.queryExecution().executedPlan().toString()
     # Nothing is grouped below the only shuffle.
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_latest_lines_and_new_versions_of_a_batch_meet_in_one_shuffle(spark, monkeypatch):
+    plans, write = {}, Store.write_part
+
+    def watched(self, name, batch, df, *args, **kwargs):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        write(self, name, batch, df, *args, **kwargs)
+
+    monkeypatch.setattr(Store, "write_part", watched)
+    state = RatingsState(spark, new_run_dir(spark, "test"), ("current",))
+    for lines in FILES:
+        assert state.apply_new_files(spark.createDataFrame(lines, LINES))
+    assert plans["current"].count("Exchange hashpartitioning") == 1
+    found = state.current_ratings().select("user_id", "item_id", "rating", "n_versions").collect()
+    assert sorted(map(tuple, found)) == [(1, 10, 4.0, 1), (1, 11, 5.0, 1), (2, 10, 3.0, 1), (3, 10, 3.0, 1)]
